@@ -88,3 +88,15 @@ def category_or_zero(c: Column | str) -> Column:
     """
     c = _col(c)
     return F.when(is_blank_or_null(c), F.lit(0)).otherwise(parse_int_strict(c, "int", "category"))
+
+
+def to_int_checked(c: Column | str, what: str = "value") -> Column:
+    """Cast a number to INT, failing the query when it does not fit.
+
+    The check does not depend on the session's ANSI setting: an out-of-range
+    id never wraps around.
+    """
+    c = _col(c)
+    return F.when(c.isNull() | c.between(-(2**31), 2**31 - 1), c.cast("int")).otherwise(
+        F.raise_error(F.concat(F.lit(f"{what} out of INT range: "), c.cast("string"))).cast("int")
+    )

@@ -8,14 +8,26 @@ Nothing is collected: the caller decides whether to show, count or write it.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.text import category_or_zero
 from .operators import conversion as conv
+from .operators import interactions as inter
+from .operators import lines as text_ops
+from .operators import recommend as rec_ops
 from .plans import conversion as conversion_plan
+from .plans import prediction as pred_plan
+from .plans import recommendation as rec_plan
+from .session import materialize, new_run_folder, tune_for_jobs
+from .sources.documents import DocumentStore, profile_collections
+from .sources.jdbc import DERBY_DRIVER, write_jdbc
 from .sources.tables import SHOP_TABLES, read_table, register_parquet_tables, row_counts
-from .session import tune_for_jobs
+
+log = logging.getLogger(__name__)
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -165,3 +177,248 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the shop's input tables."""
     _tables(spark, data_dir, *SHOP_TABLES)
     return row_counts(spark, SHOP_TABLES)
+
+
+# ---------------------------------------------------------------- interactions
+
+
+def event_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favorites and purchases in one event shape with text ids."""
+    favorites, purchases = _tables(spark, data_dir, "favorites", "purchases")
+    return inter.event_projection(favorites, purchases)
+
+
+def weighted_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoped favorites (0.1) and all purchases (0.01) as weighted events."""
+    plans, favorites, purchases = _tables(spark, data_dir, "plans", "favorites", "purchases")
+    return rec_plan.weighted(plans, favorites, purchases)
+
+
+def interaction_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw interaction list: user, plan (text) and rating, repeats kept."""
+    return inter.interactions(weighted_events(spark, data_dir))
+
+
+def valid_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interactions with non-blank user and plan ids."""
+    plans, favorites, purchases = _tables(spark, data_dir, "plans", "favorites", "purchases")
+    return rec_plan.valid_interactions(plans, favorites, purchases)
+
+
+def typed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer user, integer plan and double rating triples."""
+    plans, favorites, purchases = _tables(spark, data_dir, "plans", "favorites", "purchases")
+    return rec_plan.ratings(plans, favorites, purchases)
+
+
+def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every plan each user bought, ascending, repeats kept."""
+    (purchases,) = _tables(spark, data_dir, "purchases")
+    return inter.purchase_history(purchases)
+
+
+# ---------------------------------------------------------------- text
+
+
+def keyword_lines(spark: SparkSession, data_dir: str, keyword: str = "spark") -> DataFrame:
+    """Lines of the operations handbook containing ``keyword``."""
+    (lines,) = _tables(spark, data_dir, "file_lines")
+    return text_ops.matching_lines(lines, keyword)
+
+
+def keyword_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts per keyword over the operations handbook."""
+    (lines,) = _tables(spark, data_dir, "file_lines")
+    return text_ops.keyword_counts(lines)
+
+
+# ---------------------------------------------------------------- documents
+
+RATING_DOCUMENT = "userId BIGINT, productId BIGINT, rating DOUBLE"
+PREDICTION_DOCUMENT = "favoriteCategoryId INT, insureCategoryId INT, prediction DOUBLE, pcount BIGINT"
+
+
+def _store(spark: SparkSession, data_dir: str) -> DocumentStore:
+    (docs,) = _tables(spark, data_dir, "store_docs")
+    return DocumentStore(spark, export=docs)
+
+
+def document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default collection (user_product_rating) as typed rows."""
+    return _store(spark, data_dir).read("user_product_rating", RATING_DOCUMENT)
+
+
+def document_scan_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored prediction documents, read with a secondary-preferred read preference."""
+    return _store(spark, data_dir).read(
+        "favor_predict", PREDICTION_DOCUMENT, **{"readPreference.name": "secondaryPreferred"}
+    )
+
+
+def json_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence documents parsed to ``test INT``, quoted or unquoted key."""
+    return _store(spark, data_dir).read("test_seq", "test INT")
+
+
+def collection_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and first document of each collection."""
+    (docs,) = _tables(spark, data_dir, "store_docs")
+    return profile_collections(docs)
+
+
+# ---------------------------------------------------------------- rate model
+
+
+def _model_input(spark: SparkSession, data_dir: str, max_categories: int = 4):
+    frames = _frames(spark, data_dir)
+    return pred_plan.prepare(frames.user_rates, max_categories=max_categories)
+
+
+def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows with their three features as doubles."""
+    return pred_plan.feature_rows(_model_input(spark, data_dir))
+
+
+def indexed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows with features and categorical indices (at most 4 values)."""
+    return pred_plan.indexed_rows(_model_input(spark, data_dir))
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows with their repeatable 70/30 side."""
+    return pred_plan.split_rows(_model_input(spark, data_dir))
+
+
+def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows scored by a random forest fitted on train rows."""
+    return pred_plan.model_predictions(_model_input(spark, data_dir), "forest")
+
+
+def tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows scored by a single regression tree fitted on train rows."""
+    return pred_plan.model_predictions(_model_input(spark, data_dir), "tree")
+
+
+def chained_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows scored by the indexer and forest chained as one model."""
+    return pred_plan.chained_scores(_model_input(spark, data_dir))
+
+
+def prediction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean forest prediction and scored rows per category pair."""
+    return pred_plan.prediction_matrix(chained_model_scores(spark, data_dir))
+
+
+def observed_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean observed rate and rows per category pair over train rows."""
+    return pred_plan.observed_rate_matrix(_model_input(spark, data_dir))
+
+
+def prediction_vs_observed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against predicted mean rate per category pair on test rows."""
+    return pred_plan.prediction_vs_observed(chained_model_scores(spark, data_dir))
+
+
+def predict_conversion_jdbc(
+    spark: SparkSession, data_dir: str, url: str | None = None, options: dict[str, str] | None = None
+) -> DataFrame:
+    """The whole prediction job with the matrix appended to table ``favorite_insure``.
+
+    Without a ``url`` the table lives in an embedded in-memory database of
+    this process. The test RMSE is logged; the appended records are returned.
+    """
+    url = url or f"jdbc:derby:memory:affinity_{uuid.uuid4().hex[:12]};create=true"
+    options = options or {"driver": DERBY_DRIVER}
+    frames = _frames(spark, data_dir)
+    run = pred_plan.predict_conversion(
+        frames.user_rates, lambda records: write_jdbc(records, url, "favorite_insure", options)
+    )
+    log.info("prediction job: test RMSE %s over %d rows", run.rmse, run.test_rows)
+    return run.records
+
+
+def predict_conversion_documents(spark: SparkSession, data_dir: str, store: DocumentStore | None = None) -> DataFrame:
+    """The whole prediction job with the matrix appended to collection ``favorPredict``."""
+    store = store or DocumentStore(spark, root=new_run_folder(spark, "documents"))
+    frames = _frames(spark, data_dir)
+    run = pred_plan.predict_conversion(
+        frames.user_rates, lambda records: store.append(records, "favorPredict", write_concern="majority")
+    )
+    log.info("prediction job: test RMSE %s over %d rows", run.rmse, run.test_rows)
+    return run.records
+
+
+# ---------------------------------------------------------------- recommender
+
+
+def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    plans, favorites, purchases = _tables(spark, data_dir, "plans", "favorites", "purchases")
+    return materialize(rec_plan.ratings(plans, favorites, purchases))
+
+
+def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factors of an ALS recommender fitted to the typed ratings."""
+    return rec_ops.factors(rec_ops.fit_recommender(_ratings(spark, data_dir)))
+
+
+def train_recommender(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Build ratings, train the recommender and save it; returns the saved factors."""
+    path = path or new_run_folder(spark, "recommender")
+    model = rec_plan.train_and_save(_ratings(spark, data_dir), path)
+    return rec_ops.factors(rec_ops.load_recommender(spark, path))
+
+
+def als_save(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Save a fitted recommender and read its factors back from the saved model."""
+    path = path or new_run_folder(spark, "recommender")
+    model = rec_ops.fit_recommender(_ratings(spark, data_dir))
+    rec_ops.save_recommender(model, path)
+    return rec_ops.factors(rec_ops.load_recommender(spark, path))
+
+
+def als_load(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load a saved recommender (current or older factor layout) and return its factors."""
+    if path is None:
+        path = new_run_folder(spark, "recommender")
+        rec_ops.save_recommender(rec_ops.fit_recommender(_ratings(spark, data_dir)), path)
+    return rec_ops.factors(rec_ops.load_recommender(spark, path, new_run_folder(spark, "converted")))
+
+
+def target_users(spark: SparkSession, data_dir: str, n: int | None = 10) -> DataFrame:
+    """The first ``n`` users of scoped favorites by id."""
+    plans, favorites = _tables(spark, data_dir, "plans", "favorites")
+    return rec_plan.target_users(plans, favorites, n)
+
+
+def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best plans of each target user by the recommender's score."""
+    plans, favorites = _tables(spark, data_dir, "plans", "favorites")
+    model = rec_ops.fit_recommender(_ratings(spark, data_dir))
+    return rec_ops.recommend(model, rec_plan.target_users(plans, favorites, 10), 5)
+
+
+def publish_recommendations(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, store: DocumentStore | None = None
+) -> DataFrame:
+    """Load the saved recommender, recommend to target users and write documents."""
+    plans, favorites = _tables(spark, data_dir, "plans", "favorites")
+    if model_path is None:
+        model_path = new_run_folder(spark, "recommender")
+        rec_plan.train_and_save(_ratings(spark, data_dir), model_path)
+    store = store or DocumentStore(spark, root=new_run_folder(spark, "documents"))
+    return rec_plan.publish_recommendations(
+        spark, model_path, plans, favorites, store, scratch=new_run_folder(spark, "converted")
+    )
+
+
+def recommend_unpurchased(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, recommend to target users, drop bought plans and name the rest."""
+    plans, favorites, purchases = _tables(spark, data_dir, "plans", "favorites", "purchases")
+    return rec_plan.recommend_unpurchased(plans, favorites, purchases)
+
+
+def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best plans of every rated user, with names, in one batch."""
+    (plans,) = _tables(spark, data_dir, "plans")
+    model = rec_ops.fit_recommender(_ratings(spark, data_dir))
+    return rec_plan.recommend_all_users(model, plans)

@@ -10,22 +10,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+    """The shared folder for job state.
 
-    Raises when neither is set, rather than writing job state to a local disk.
+    ``spark.checkpoint.dir`` when set, else the context's checkpoint folder,
+    else a folder inside the warehouse (``spark.sql.warehouse.dir``), which
+    holds the managed tables and so is shared storage as well.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to storage that all executors can reach"
-        )
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_affinity_state"
     return folder.rstrip("/")
 
 
@@ -44,3 +42,23 @@ def tune_for_jobs(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several later reads.
+
+    With a shared checkpoint folder the rows are written there and the
+    lineage is cut, so a lost executor does not force a recomputation from
+    the raw tables. Without one the rows are persisted in memory and on
+    local disk of the executors.
+    """
+    spark = df.sparkSession
+    if has_checkpoint_dir(spark):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
