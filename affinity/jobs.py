@@ -22,10 +22,12 @@ from .operators import recommend as rec_ops
 from .plans import conversion as conversion_plan
 from .plans import prediction as pred_plan
 from .plans import recommendation as rec_plan
+from .plans import ingest as ingest_plan
+from .plans import sql_access as sql_plan
 from .session import materialize, new_run_folder, tune_for_jobs
 from .sources.documents import DocumentStore, profile_collections
 from .sources.jdbc import DERBY_DRIVER, write_jdbc
-from .sources.tables import SHOP_TABLES, read_table, register_parquet_tables, row_counts
+from .sources.tables import SHOP_TABLES, read_table, register_parquet_tables, row_counts, save_table
 
 log = logging.getLogger(__name__)
 
@@ -422,3 +424,48 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     (plans,) = _tables(spark, data_dir, "plans")
     model = rec_ops.fit_recommender(_ratings(spark, data_dir))
     return rec_plan.recommend_all_users(model, plans)
+
+
+# ---------------------------------------------------------------- SQL access
+
+
+def sql_views(spark: SparkSession, data_dir: str, prefix: str = "conv_") -> DataFrame:
+    """Register the conversion views and report each view's row count."""
+    plans, favorites, purchases = _tables(spark, data_dir, "plans", "favorites", "purchases")
+    frames = conversion_plan.conversion_frames(plans, favorites, purchases)
+    names = sql_plan.register_views(spark, frames, purchases, prefix)
+    return sql_plan.view_row_counts(spark, names)
+
+
+def sql_functions(spark: SparkSession, data_dir: str, prefix: str = "conv_") -> DataFrame:
+    """Register the rate and category functions and compute user rates in SQL."""
+    plans, favorites, purchases = _tables(spark, data_dir, "plans", "favorites", "purchases")
+    frames = conversion_plan.conversion_frames(plans, favorites, purchases)
+    sql_plan.register_views(spark, frames, purchases, prefix)
+    return sql_plan.user_rates_sql(spark, prefix)
+
+
+# ---------------------------------------------------------------- warehouse loads
+
+
+def _fresh_name(base: str) -> str:
+    return f"{base}_{uuid.uuid4().hex[:10]}"
+
+
+def favorites_csv_ingest(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Load the favorites export lines into a new catalog table, quarantining bad lines.
+
+    Returns the loaded table; counts are logged.
+    """
+    (lines,) = _tables(spark, data_dir, "favorite_export")
+    table = table or _fresh_name("favorites_export_loaded")
+    report = ingest_plan.ingest_favorites_export(spark, lines, table, f"{table}_quarantine")
+    log.info("export load: %d lines loaded into %s, %d quarantined", report.loaded, table, report.rejected)
+    return spark.table(report.table)
+
+
+def table_sink(spark: SparkSession, data_dir: str, table: str | None = None, mode: str = "error") -> DataFrame:
+    """Save the valid export rows as a managed table and read it back."""
+    (lines,) = _tables(spark, data_dir, "favorite_export")
+    rows = ingest_plan.valid_rows(ingest_plan.parse_export_lines(lines))
+    return save_table(rows, table or _fresh_name("favorites_export"), mode=mode)
