@@ -94,6 +94,13 @@ def _with(*steps: str) -> str:
 _TOTAL_FAVORITES = "SELECT count(*) FROM scoped"
 _TOTAL_GROUPS = "SELECT count(*) FROM fc"
 
+# The steps up to the user rates (``milli``: user, categories, conversions,
+# total and the rate in thousandths), for queries that build on them.
+USER_RATE_STEPS = _with(_SCOPE, _SCOPED_BY_PLAN, _PARSED, _PAIRS, _COUNTS, _rates(_TOTAL_FAVORITES))
+WHITESPACE_CLASS = _WS
+SCOPE_STEP = _SCOPE
+SCOPED_STEP = _SCOPED_BY_PLAN
+
 PRODUCT_SCOPE_SQL = _with(_SCOPE) + "\nSELECT * FROM scope"
 
 SCOPED_FAVORITES_SQL = _with(_SCOPE, _SCOPED_BY_PLAN) + "\nSELECT * FROM scoped"
