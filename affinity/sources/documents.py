@@ -53,13 +53,18 @@ def parse_documents(body: Column | str, schema: T.StructType | str) -> Column:
             for f in integral
         ]
     )
+    # Whole numbers written with a fraction or exponent: the decimal parse
+    # keeps every digit, the double parse tells a JSON number from a string
+    # (the decimal reader would also accept the text "13").
     number_schema = T.StructType([T.StructField(f.name, T.DecimalType(38, 6)) for f in integral])
+    double_schema = T.StructType([T.StructField(f.name, T.DoubleType()) for f in integral])
     need_more = None
     for f in integral:
         missing = typed[f.name].isNull()
         need_more = missing if need_more is None else need_more | missing
     wrapped = F.when(need_more & body.contains("$number"), F.from_json(body, wrapped_schema, JSON_OPTIONS))
     numbers = F.when(need_more, F.from_json(body, number_schema, JSON_OPTIONS))
+    doubles = F.when(need_more, F.from_json(body, double_schema, JSON_OPTIONS))
 
     fields = []
     for f in schema.fields:
@@ -69,7 +74,8 @@ def parse_documents(body: Column | str, schema: T.StructType | str) -> Column:
             digits = F.coalesce(wrapped[f.name]["$numberLong"], wrapped[f.name]["$numberInt"])
             from_wrapper = F.when(digits.rlike(r"\A[+-]?[0-9]+\z"), digits.try_cast(type_name))
             number = numbers[f.name]
-            from_number = F.when(number == F.floor(number), number.try_cast(type_name))
+            is_number = doubles[f.name].isNotNull()
+            from_number = F.when(is_number & (number == F.floor(number)), number.try_cast(type_name))
             value = F.coalesce(value, from_wrapper, from_number)
         fields.append(value.alias(f.name))
     return F.when(typed.isNotNull(), F.struct(*fields))
