@@ -67,7 +67,7 @@ def scoped_favorites_by_product(spark: SparkSession, data_dir: str) -> DataFrame
 def purchases_after_favorite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (purchase, earlier favorite) pair of the same user and plan."""
     plans, favorites, purchases = _tables(spark, data_dir, "plans", "favorites", "purchases")
-    return conv.purchases_after_favorite(purchases, conv.scope_favorites(favorites, plans))
+    return conv.purchases_after_favorite(purchases, conv.scope_favorites(favorites, plans), conv.scope_keys(plans))
 
 
 def favorite_counts(spark: SparkSession, data_dir: str) -> DataFrame:

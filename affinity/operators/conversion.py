@@ -84,22 +84,31 @@ def parse_purchases(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _matchable_purchases(purchases: DataFrame, scoped: DataFrame) -> DataFrame:
+def scope_keys(plans: DataFrame, categories: Sequence[str] = CORE_CATEGORIES, product_key: str = "plan_id") -> DataFrame:
+    """The plan ids a scoped favorite can carry: ``product_key`` of in-scope plans."""
+    return scope_products(plans, categories).select(F.col(product_key).alias("scoped_plan_id"))
+
+
+def _matchable_purchases(purchases: DataFrame, scoped: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Parsed purchases that could match a scoped favorite at all.
 
-    Drops rows with a NULL id or time, and purchases of plans that no scoped
-    favorite names. The plan filter is a semi join against the distinct plan
-    ids of the scoped favorites, which are bounded by the catalog, so the big
-    purchase table is cut down before the shuffle on user and plan.
+    Drops rows with a NULL id or time, and purchases of plans outside the
+    scope. ``keys`` (``scoped_plan_id``, from ``scope_keys``) comes from the
+    catalog, a small dimension table that Spark broadcasts, so the big
+    purchase table is cut down before the shuffle on user and plan. Without
+    ``keys`` the distinct plan ids of the scoped favorites serve, with the
+    same result.
     """
     parsed = parse_purchases(purchases).where(
         F.col("user_id").isNotNull() & F.col("plan_id").isNotNull() & F.col("ts").isNotNull()
     )
-    plan_ids = scoped.select(F.col("plan_id").alias("scoped_plan_id")).distinct()
-    return parsed.join(plan_ids, parsed["plan_id"] == plan_ids["scoped_plan_id"], "left_semi")
+    if keys is None:
+        keys = scoped.select(F.col("plan_id").alias("scoped_plan_id"))
+    keys = keys.distinct()
+    return parsed.join(keys, parsed["plan_id"] == keys["scoped_plan_id"], "left_semi")
 
 
-def purchases_after_favorite(purchases: DataFrame, scoped: DataFrame) -> DataFrame:
+def purchases_after_favorite(purchases: DataFrame, scoped: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """One row per (purchase, earlier scoped favorite) of the same user and plan.
 
     Equal or NULL times never match and there is no time limit. Columns:
@@ -110,7 +119,7 @@ def purchases_after_favorite(purchases: DataFrame, scoped: DataFrame) -> DataFra
     user and plan. Counting conversions does not need the pairs; see
     ``conversion_counts``.
     """
-    p = _matchable_purchases(purchases, scoped).select(
+    p = _matchable_purchases(purchases, scoped, keys).select(
         F.col("user_id").alias("p_user"),
         F.col("plan_id").alias("p_plan"),
         "purchase_category",
@@ -147,13 +156,19 @@ def count_earlier_favorites(favorite_events: DataFrame, purchase_events: DataFra
     purchase-after-favorite pairing would give, without building the pairs.
 
     Method: for a purchase at time t, the matches are the favorites of its
-    user and plan before t. Split time into hour buckets. Favorites in earlier
-    buckets are a prefix sum over per-bucket favorite counts; favorites in the
-    same bucket come from a running count over that bucket's events in time
-    order, purchases sorted before favorites of the same instant so that equal
-    times do not match. Work is keyed by (user, plan, hour), so one very
-    popular user and plan is spread over many tasks, and the prefix sums run
-    over a table with one row per (user, plan, hour).
+    user and plan before t. Split time into hour buckets.
+
+    1. Per (user, plan, hour), a running count over the bucket's events in
+       time order, purchases sorted before favorites of the same instant,
+       gives each purchase its same-hour matches. The bucket's purchases and
+       favorites are then counted.
+    2. Per (user, plan), a running sum over those hour rows in hour order,
+       purchase rows before favorite rows of the same hour, gives each
+       purchase row the favorites of all earlier hours.
+
+    Event-level work is keyed by (user, plan, hour), so a very popular user
+    and plan is spread over many tasks; the second step sees one row per
+    (user, plan, hour, category), bounded by the hours of history.
     """
     fav = favorite_events.select(
         "user_id", "plan_id", "ts", F.lit(None).cast("string").alias("purchase_category"), F.lit(1).alias("kind")
@@ -164,36 +179,24 @@ def count_earlier_favorites(favorite_events: DataFrame, purchase_events: DataFra
     in_hour = Window.partitionBy("user_id", "plan_id", "hour").orderBy("ts", "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = events.withColumn("favs_before", F.sum(F.col("kind")).over(in_hour))
-    purchase_hours = (
-        running.where(F.col("kind") == 0)
-        .groupBy("user_id", "plan_id", "hour", "purchase_category")
-        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("favs_before").alias("same_hour_pairs"))
-    )
-
-    favorite_hours = fav.withColumn("hour", _hour(F.col("ts"))).groupBy("user_id", "plan_id", "hour").agg(
-        F.count(F.lit(1)).alias("favorites")
-    )
-    hours = (
-        favorite_hours.unionByName(
-            purchase_hours.select("user_id", "plan_id", "hour", F.lit(0).cast("long").alias("favorites"))
+    hourly = (
+        events.withColumn("favs_before", F.sum("kind").over(in_hour))
+        .groupBy("user_id", "plan_id", "hour", "kind", "purchase_category")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.sum(F.when(F.col("kind") == 0, F.col("favs_before")).otherwise(0)).alias("same_hour_pairs"),
         )
-        .groupBy("user_id", "plan_id", "hour")
-        .agg(F.sum("favorites").alias("favorites"))
     )
-    earlier_hours = Window.partitionBy("user_id", "plan_id").orderBy("hour").rowsBetween(
-        Window.unboundedPreceding, -1
+    earlier = Window.partitionBy("user_id", "plan_id").orderBy("hour", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    prefix = hours.select(
-        "user_id",
-        "plan_id",
-        "hour",
-        F.coalesce(F.sum("favorites").over(earlier_hours), F.lit(0)).alias("favorites_before_hour"),
+    with_prefix = hourly.withColumn(
+        "favorites_before_hour", F.sum(F.when(F.col("kind") == 1, F.col("events")).otherwise(0)).over(earlier)
     )
-    pairs = purchase_hours.join(prefix, ["user_id", "plan_id", "hour"], "inner").select(
+    pairs = with_prefix.where(F.col("kind") == 0).select(
         "user_id",
         "purchase_category",
-        (F.col("purchases") * F.col("favorites_before_hour") + F.col("same_hour_pairs")).alias("pairs"),
+        (F.col("events") * F.col("favorites_before_hour") + F.col("same_hour_pairs")).alias("pairs"),
     )
     return (
         pairs.where(F.col("pairs") > 0)
@@ -202,13 +205,14 @@ def count_earlier_favorites(favorite_events: DataFrame, purchase_events: DataFra
     )
 
 
-def conversion_counts(purchases: DataFrame, scoped: DataFrame) -> DataFrame:
+def conversion_counts(purchases: DataFrame, scoped: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Conversions per user and raw purchase category text.
 
     ``'3'``, ``'03'``, ``' '`` and ``''`` are separate groups and NULL is its
     own. ``n`` equals the number of purchase-after-favorite pairs of the group.
+    ``keys`` is an optional ``scope_keys`` frame that prunes purchases early.
     """
-    p = _matchable_purchases(purchases, scoped).select("user_id", "plan_id", "ts", "purchase_category")
+    p = _matchable_purchases(purchases, scoped, keys).select("user_id", "plan_id", "ts", "purchase_category")
     f = scoped.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id", "plan_id", "ts")
     return count_earlier_favorites(f, p)
 

@@ -51,7 +51,7 @@ def conversion_frames(
     """
     scoped = conv.scope_favorites(favorites, plans, categories, product_key)
     fav_counts = conv.favorite_counts(scoped)
-    conv_counts = conv.conversion_counts(purchases, scoped)
+    conv_counts = conv.conversion_counts(purchases, scoped, conv.scope_keys(plans, categories, product_key))
     total = conv.denominator(scoped, fav_counts, denominator)
     rates = conv.user_rates(fav_counts, conv_counts, total, rounding)
     matrix = conv.rate_matrix(rates)
