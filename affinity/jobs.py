@@ -24,7 +24,7 @@ from .plans import prediction as pred_plan
 from .plans import recommendation as rec_plan
 from .plans import ingest as ingest_plan
 from .plans import sql_access as sql_plan
-from .session import materialize, new_run_folder, tune_for_jobs
+from .session import new_run_folder, tune_for_jobs
 from .sources.documents import DocumentStore, profile_collections
 from .sources.jdbc import DERBY_DRIVER, write_jdbc
 from .sources.tables import SHOP_TABLES, read_table, register_parquet_tables, row_counts, save_table
@@ -355,7 +355,7 @@ def predict_conversion_documents(spark: SparkSession, data_dir: str, store: Docu
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     plans, favorites, purchases = _tables(spark, data_dir, "plans", "favorites", "purchases")
-    return materialize(rec_plan.ratings(plans, favorites, purchases))
+    return rec_plan.ratings(plans, favorites, purchases)
 
 
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:

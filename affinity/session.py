@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,21 +43,15 @@ def tune_for_jobs(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once and read it back from Parquet in the shared folder.
 
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several later reads.
-
-    With a shared checkpoint folder the rows are written there and the
-    lineage is cut, so a lost executor does not force a recomputation from
-    the raw tables. Without one the rows are persisted in memory and on
-    local disk of the executors.
+    Several later reads (model fitting passes, scoring, publishing) then start
+    from the written files instead of recomputing the plan, the lineage is
+    cut, and a lost executor costs a re-read rather than a recomputation from
+    the raw tables. The files stay in a fresh folder of their own.
     """
     spark = df.sparkSession
-    if has_checkpoint_dir(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(shared_folder(spark))
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = new_run_folder(spark, label)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

@@ -128,8 +128,8 @@ class ConversionState:
         )
         self._write(new_favorites, "favorites", batch_id)
         self._write(new_purchases, "purchases", batch_id)
-        delta_f = self.snapshot("favorites", _FAVORITES, batch_id)
-        delta_p = self.snapshot("purchases", _PURCHASES, batch_id)
+        delta_f = new_favorites
+        delta_p = new_purchases
         old_f = self.history("favorites", _FAVORITES, batch_id)
         old_p = self.history("purchases", _PURCHASES, batch_id)
 
