@@ -114,13 +114,22 @@ def profile_collections(
     """Per collection: its size, its smallest document id and that document's body.
 
     Bodies are counted and returned as stored, whether or not they parse.
-    One aggregation pass; the first document is picked by ``min_by``.
+    The aggregation carries only the collection and the id, so no document
+    body is sorted or shuffled by it; the bodies of the chosen ids are then
+    picked up with a join (one row per collection on the small side).
     """
-    return docs.groupBy(F.col(collection_column).alias("coll")).agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.min(id_column).alias("first_doc_id"),
-        F.min_by(body_column, id_column).alias("first_doc"),
+    firsts = docs.groupBy(F.col(collection_column).alias("coll")).agg(
+        F.count(F.lit(1)).alias("documents"), F.min(id_column).alias("first_doc_id")
     )
+    bodies = docs.select(
+        F.col(collection_column).alias("body_coll"), F.col(id_column).alias("body_id"), F.col(body_column).alias("first_doc")
+    )
+    joined = firsts.join(
+        bodies,
+        (firsts["coll"].eqNullSafe(bodies["body_coll"])) & (firsts["first_doc_id"] == bodies["body_id"]),
+        "left",
+    )
+    return joined.select("coll", "documents", "first_doc_id", "first_doc")
 
 
 @dataclass
