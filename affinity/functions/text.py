@@ -57,8 +57,12 @@ def parse_int_or_null(c: Column | str, type_name: str = "int") -> Column:
     of the range of ``type_name`` give NULL. Used where unreadable ids must
     simply match nothing, as in joins of purchases to favorites.
     """
+    c = _col(c)
     t = strip_space(c)
-    return F.when(t.rlike(DECIMAL_INTEGER), t.try_cast(type_name))
+    # Most ids are plain digits: test those first and strip only the rest.
+    return F.when(c.rlike(DECIMAL_INTEGER), c.try_cast(type_name)).when(
+        t.rlike(DECIMAL_INTEGER), t.try_cast(type_name)
+    )
 
 
 def parse_int_strict(c: Column | str, type_name: str = "int", what: str = "value") -> Column:
