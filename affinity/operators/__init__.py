@@ -1,0 +1 @@
+"""Table-level operators: conversion, interactions, recommender, rate models, keyword lines."""

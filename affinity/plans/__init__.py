@@ -1,0 +1 @@
+"""End-to-end jobs composed from the operators, with reference SQL for their tests."""

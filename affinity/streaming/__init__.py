@@ -1,0 +1 @@
+"""Structured Streaming jobs: incremental loads and continuously updated conversion results."""

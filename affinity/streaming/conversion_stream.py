@@ -33,7 +33,6 @@ from pyspark.sql.utils import AnalysisException
 from ..functions.text import parse_int_or_null
 from ..operators import conversion as conv
 
-EVENT_COLUMNS = ("kind", "event_id", "user_text", "plan_text", "category", "ts")
 
 _FAVORITES = "fav_id BIGINT, user_id INT, plan_id BIGINT, ts TIMESTAMP_NTZ, category_id INT"
 _PURCHASES = "user_id INT, plan_id BIGINT, ts TIMESTAMP_NTZ, purchase_category STRING"

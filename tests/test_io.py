@@ -4,7 +4,6 @@ import uuid
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from affinity.plans import ingest
 from affinity.sources.files import read_csv, read_lines, write_lines
@@ -85,3 +84,20 @@ def test_jdbc_round_trip_and_errors(spark):
     with pytest.raises(Exception):
         write_jdbc(too_long, url, "narrow", opts)
     assert read_jdbc(spark, url, "narrow", opts).count() == 1
+
+
+def test_warehouse_load_of_database_table_and_csv_drop(spark, tmp_path):
+    url = f"jdbc:derby:memory:w{uuid.uuid4().hex[:8]};create=true"
+    opts = {"driver": DERBY_DRIVER}
+    plans = spark.read.parquet(f"{data_dir('sf0.001')}/plans.parquet")
+    write_jdbc(plans, url, "plans", opts, mode="error")
+    (tmp_path / "drop.csv").write_text("\n".join(LINES) + "\n", encoding="utf-8")
+    suffix = uuid.uuid4().hex[:8]
+    sources = (
+        [ingest.JdbcSource(url, "plans", opts, f"p_{suffix}")],
+        [ingest.CsvSource(str(tmp_path / "drop.csv"), "user_id INT, plan_id BIGINT, ts TIMESTAMP_NTZ", f"c_{suffix}", "drop")],
+    )
+    report = {r.kind: (r.source, r.table, r.rows) for r in ingest.load_warehouse(spark, *sources).collect()}
+    assert report == {"jdbc": ("plans", f"p_{suffix}", plans.count()), "csv": ("drop", f"c_{suffix}", len(LINES) - 1)}
+    with pytest.raises(ValueError):
+        ingest.load_warehouse(spark, *sources)
