@@ -72,28 +72,34 @@ def purchases_after_favorite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def favorite_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoped favorites per user and parent category."""
-    return _frames(spark, data_dir).favorite_counts
+    return conv.favorite_counts(scoped_favorites(spark, data_dir))
+
+
+def _conversion_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    plans, favorites, purchases = _tables(spark, data_dir, "plans", "favorites", "purchases")
+    scoped = conv.scope_favorites(favorites, plans)
+    return scoped, conv.conversion_counts(purchases, scoped, conv.scope_keys(plans))
 
 
 def conversion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions per user and raw purchase category text."""
-    return _frames(spark, data_dir).conversion_counts
+    return _conversion_counts(spark, data_dir)[1]
 
 
 def total_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default denominator: number of scoped favorite rows."""
-    return conv.total_favorites(_frames(spark, data_dir).scoped_favorites)
+    return conv.total_favorites(scoped_favorites(spark, data_dir))
 
 
 def total_favorite_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alternative denominator: number of (user, category) favorite groups."""
-    return conv.total_favorite_groups(_frames(spark, data_dir).favorite_counts)
+    return conv.total_favorite_groups(favorite_counts(spark, data_dir))
 
 
 def conversions_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion counts with the grand total of scoped favorites on every row."""
-    frames = _frames(spark, data_dir)
-    return conv.with_total(frames.conversion_counts, conv.total_favorites(frames.scoped_favorites))
+    scoped, counts = _conversion_counts(spark, data_dir)
+    return conv.with_total(counts, conv.total_favorites(scoped))
 
 
 def rounded_rate(spark: SparkSession, data_dir: str) -> DataFrame:
