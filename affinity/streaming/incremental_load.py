@@ -54,9 +54,10 @@ def append_new_rows(batch: DataFrame, table: str, key: str, partition_col: str =
         return
     loaded = target.where(F.col(partition_col).isin(dates)).select(key, partition_col)
     new_rows = fresh.join(loaded, [key, partition_col], "left_anti").select(*target.columns)
-    # Cluster by load date so each date's partition is written by one task
-    # instead of one small file per task and date.
-    new_rows.repartition(partition_col).write.insertInto(table)
+    # Cluster by load date so a date is written by few tasks instead of one
+    # small file per task and date; rebalancing lets adaptive execution split
+    # a date that holds much of the batch over several tasks.
+    new_rows.hint("rebalance", partition_col).write.insertInto(table)
 
 
 def start_incremental_load(

@@ -1,5 +1,6 @@
 """The conversion job: hand fixture, reference SQL, properties and plan shape."""
 
+import bisect
 import random
 from collections import Counter
 from datetime import datetime, timedelta
@@ -133,3 +134,20 @@ def test_plan_shape(spark):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     physical = df._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [In(category_name" in physical or "category_name IN" in physical
+
+
+def test_hot_user_and_plan_spread_over_many_hours(spark):
+    # One made-up user and plan with thousands of events over several days,
+    # plus ties at equal times: the count must equal the sorted-merge count.
+    rng = random.Random(11)
+    start = datetime(2025, 5, 1)
+    fav_times = [start + timedelta(seconds=rng.randrange(0, 5 * 86400)) for _ in range(3000)]
+    pur_times = [start + timedelta(seconds=rng.randrange(0, 5 * 86400)) for _ in range(1500)] + fav_times[:50]
+    favs = [(7, 70, t) for t in fav_times]
+    purs = [(7, 70, t, "3") for t in pur_times]
+    ordered = sorted(fav_times)
+    expected = sum(bisect.bisect_left(ordered, t) for t in pur_times)
+    f = spark.createDataFrame(favs, "user_id int, plan_id bigint, ts timestamp_ntz")
+    p = spark.createDataFrame(purs, "user_id int, plan_id bigint, ts timestamp_ntz, purchase_category string")
+    got = [tuple(r) for r in conv.count_earlier_favorites(f, p).collect()]
+    assert got == [(7, "3", expected)]
