@@ -177,3 +177,11 @@ def test_recommend_unpurchased_law(spark):
     recs = rec_plan.recommend_unpurchased(plans, favorites, purchases)
     pairs = parse_purchases(purchases).select("user_id", "plan_id")
     assert recs.join(pairs, ["user_id", "plan_id"], "left_semi").count() == 0
+
+
+def test_recommender_fits_better_than_the_mean(spark, ratings, model):
+    scored = model.transform(ratings)
+    mean = ratings.agg(F.avg("rating")).first()[0]
+    fitted = scored.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)))).first()[0]
+    constant = ratings.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mean), 2)))).first()[0]
+    assert fitted < constant
