@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from affinity import jobs
@@ -72,3 +74,16 @@ def test_document_scan_over_exported_table(spark):
     assert df.count() == raw.count()
     wrapped = raw.where(F.col("body").contains("$numberLong")).select("doc_id")
     assert df.join(wrapped, "doc_id").where(F.col("userId").isNull()).count() == 0
+
+
+@pytest.mark.parametrize(
+    "name, sql",
+    [
+        ("document_scan", misc_sql.DOCUMENT_SCAN_SQL),
+        ("document_scan_named", misc_sql.DOCUMENT_SCAN_NAMED_SQL),
+        ("json_to_records", misc_sql.JSON_TO_RECORDS_SQL),
+    ],
+)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_document_reads_match_reference_sql(spark, name, sql, scale):
+    assert_same_rows(getattr(jobs, name)(spark, data_dir(scale)), sql, data_dir(scale))
