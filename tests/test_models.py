@@ -185,3 +185,54 @@ def test_recommender_fits_better_than_the_mean(spark, ratings, model):
     fitted = scored.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)))).first()[0]
     constant = ratings.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mean), 2)))).first()[0]
     assert fitted < constant
+
+
+def test_prediction_job_publishes_what_it_returns(spark, tmp_path):
+    from affinity import jobs
+    from affinity.sources.documents import DocumentStore
+    from affinity.sources.jdbc import DERBY_DRIVER, read_jdbc
+
+    url = "jdbc:derby:memory:pred_test;create=true"
+    opts = {"driver": DERBY_DRIVER}
+    records = jobs.predict_conversion_jdbc(spark, data_dir("sf0.001"), url, opts)
+    stored = read_jdbc(spark, url, "favorite_insure", opts)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, records.collect()))
+    assert records.columns == ["favoriteCategoryId", "insureCategoryId", "prediction", "pcount"]
+    store = DocumentStore(spark, root=str(tmp_path / "docs"))
+    docs = jobs.predict_conversion_documents(spark, data_dir("sf0.001"), store)
+    back = store.read("favorPredict", "favoriteCategoryId INT, insureCategoryId INT, prediction DOUBLE, pcount BIGINT")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, docs.collect()))
+
+
+def test_failed_publish_fails_the_prediction_job(spark, model_input):
+    plans, favorites, purchases = _tables(spark, "sf0.001")
+    rates = conversion_frames(plans, favorites, purchases).user_rates
+
+    def broken(records):
+        raise RuntimeError("sink refused the batch")
+
+    with pytest.raises(RuntimeError, match="sink refused"):
+        pred_plan.predict_conversion(rates, broken)
+
+
+def test_prediction_reports_cover_every_test_row(spark, model_input):
+    scores = pred_plan.chained_scores(model_input)
+    test_rows = model_input.test.count()
+    report = pred_plan.prediction_vs_observed(scores)
+    assert report.agg(F.sum("rows")).first()[0] == test_rows
+    matrix = pred_plan.prediction_matrix(scores)
+    assert matrix.agg(F.sum("pcount")).first()[0] == test_rows
+
+
+def test_published_recommendations_are_the_documents_written(spark, tmp_path):
+    from affinity import jobs
+    from affinity.sources.documents import DocumentStore
+
+    store = DocumentStore(spark, root=str(tmp_path / "docs"))
+    docs = jobs.publish_recommendations(spark, data_dir("sf0.001"), store=store).collect()
+    back = store.read("user_product_rating", "userId INT, productId INT, rating DOUBLE, name STRING").collect()
+    assert sorted(map(tuple, back)) == sorted(map(tuple, docs))
+    by_user = {}
+    for d in docs:
+        by_user.setdefault(d.userId, []).append(d.rating)
+    assert by_user and all(len(v) <= 5 for v in by_user.values())
