@@ -243,7 +243,10 @@ def denominator(scoped: DataFrame, counts: DataFrame, kind: str = "favorites") -
     value once and inlines it, with no join and no trip through Python.
     """
     if kind == "favorites":
-        return total_favorites(scoped).scalar()
+        # The sum of the per-group counts equals the scoped row count, and
+        # reading it from the aggregate lets Spark reuse that aggregate's
+        # shuffle instead of scanning the favorites once more.
+        return counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total")).scalar()
     if kind == "groups":
         return total_favorite_groups(counts).scalar()
     if kind == "one":
