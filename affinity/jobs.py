@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions.rates import rounded_rate as rounded_rate_fn
 from .functions.text import category_or_zero
 from .operators import conversion as conv
 from .operators import interactions as inter
@@ -104,10 +105,7 @@ def conversions_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rounded_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion counts with their total and the rounded rate."""
-    from .functions.rates import rounded_rate as rate_fn
-
-    df = conversions_with_total(spark, data_dir)
-    return df.withColumn("rate", rate_fn("n", "total"))
+    return conversions_with_total(spark, data_dir).withColumn("rate", rounded_rate_fn("n", "total"))
 
 
 def category_or_zero_job(spark: SparkSession, data_dir: str) -> DataFrame:
