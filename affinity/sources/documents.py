@@ -141,6 +141,7 @@ class DocumentStore:
     ``"json"`` keeps each collection as JSON-lines files under ``root``.
     ``export``, a table of exported documents (``doc_id, coll, body``), makes
     a read-only store whose reads parse the stored bodies.
+    ``default_collection`` is used when a call names no collection.
     """
 
     spark: SparkSession
@@ -148,38 +149,40 @@ class DocumentStore:
     format: str = "json"
     options: dict[str, str] = field(default_factory=dict)
     export: DataFrame | None = None
+    default_collection: str = "documents"
 
     def _path(self, collection: str) -> str:
         if not self.root:
             raise ValueError("a file-backed document store needs a root folder")
         return f"{self.root.rstrip('/')}/{collection}"
 
-    def append(self, df: DataFrame, collection: str, write_concern: str = "majority", **options: str) -> None:
-        """Append ``df`` as one document per row to ``collection``.
+    def append(
+        self, df: DataFrame, collection: str | None = None, write_concern: str | None = None, **options: str
+    ) -> None:
+        """Append ``df`` as one document per row to ``collection`` (default: the store's).
 
-        ``write_concern`` is passed to the connector; for files, the append
-        is durable once Spark commits the write job. Existing documents stay
-        and a rerun appends again.
+        ``write_concern`` (for example ``"majority"``) is passed to the
+        connector; without it the store's own default applies. For files the
+        append is durable once Spark commits the write job. Existing
+        documents stay and a rerun appends again.
         """
+        collection = collection or self.default_collection
         opts = {**self.options, **options}
+        if write_concern is not None and self.format != "json":
+            opts["writeConcern.w"] = write_concern
         writer = df.write.mode("append")
         if self.format == "json":
             writer.options(**opts).json(self._path(collection))
         else:
-            (
-                writer.format(self.format)
-                .options(**opts)
-                .option("collection", collection)
-                .option("writeConcern.w", write_concern)
-                .save()
-            )
+            writer.format(self.format).options(**opts).option("collection", collection).save()
 
-    def read(self, collection: str, schema: T.StructType | str, **options: str) -> DataFrame:
+    def read(self, collection: str | None, schema: T.StructType | str, **options: str) -> DataFrame:
         """All documents of ``collection`` as rows of ``schema``.
 
         Read options such as a read preference go to the connector and do not
         change the result.
         """
+        collection = collection or self.default_collection
         schema = _schema(schema)
         opts = {**self.options, **options}
         if self.export is not None:
