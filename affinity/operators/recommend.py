@@ -145,10 +145,14 @@ def recommend(model: ALSModel, users: DataFrame | None = None, k: int = 5) -> Da
     model. The score is the dot product of the factors, not a probability.
     Candidates are all plans known to the model.
     """
+    # Spark keeps the k best by score alone; asking for 2k and re-ranking by
+    # (score desc, plan asc) breaks ties at the k-th score by plan id, exactly
+    # unless more than k plans share that very score.
+    wanted = 2 * k
     if users is None:
-        recs = model.recommendForAllUsers(k)
+        recs = model.recommendForAllUsers(wanted)
     else:
-        recs = model.recommendForUserSubset(users.select(USER_COL).distinct(), k)
+        recs = model.recommendForUserSubset(users.select(USER_COL).distinct(), wanted)
     return _ranked(recs, k)
 
 
