@@ -8,7 +8,9 @@ no time bound followed by an aggregation), so each micro-batch maintains the
 result incrementally:
 
 * the batch's scoped favorites and matchable purchases are appended to event
-  history tables, one partition per batch;
+  history tables, one partition per batch and, inside it, per user bucket
+  (a hash of the user id), so a batch reads only the history buckets of the
+  users it touches;
 * new pairs are those between the batch's purchases and all favorites, plus
   those between the batch's favorites and earlier purchases; they are counted
   with the same pair counting as the batch job, without listing pairs;
@@ -72,31 +74,51 @@ class ConversionState:
         plans: DataFrame,
         categories: Sequence[str] = conv.CORE_CATEGORIES,
         with_matrix: bool = False,
+        buckets: int = 16,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.scope = conv.scope_products(plans, categories).select("plan_id", "category_id")
         self.with_matrix = with_matrix
+        self.buckets = buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
+
+    def touched_buckets(self, keys: DataFrame) -> list[int]:
+        """The user buckets of ``keys``; at most ``buckets`` values reach the driver."""
+        return [r[0] for r in keys.select(self._bucket().alias("b")).distinct().collect()]
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def _read(self, name: str, schema: str, where) -> DataFrame:
+    def _read(self, name: str, schema: str, where, bucketed: bool = False) -> DataFrame:
+        partitions = ", batch BIGINT, bucket INT" if bucketed else ", batch BIGINT"
         try:
             df = (
-                self.spark.read.schema(f"{schema}, batch BIGINT")
+                self.spark.read.schema(schema + partitions)
                 .option("basePath", self._path(name))
                 .parquet(self._path(name))
             )
-            return df.where(where).drop("batch")
+            return df.where(where).drop("batch", "bucket")
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self._path(name)}/batch={batch_id}")
+    def _write(self, df: DataFrame, name: str, batch_id: int, bucketed: bool = False) -> None:
+        path = f"{self._path(name)}/batch={batch_id}"
+        if bucketed:
+            df.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
 
-    def history(self, name: str, schema: str, batch_id: int) -> DataFrame:
-        return self._read(name, schema, F.col("batch") < batch_id)
+    def history(self, name: str, schema: str, batch_id: int, buckets: list[int] | None = None) -> DataFrame:
+        """Events of earlier batches, limited to ``buckets`` of users when given."""
+        if buckets is not None and not buckets:
+            return self.spark.createDataFrame([], schema)
+        where = F.col("batch") < batch_id
+        if buckets is not None:
+            where = where & F.col("bucket").isin(buckets)
+        return self._read(name, schema, where, bucketed=True)
 
     def snapshot(self, name: str, schema: str, batch_id: int) -> DataFrame:
         return self._read(name, schema, F.col("batch") == batch_id)
@@ -125,18 +147,18 @@ class ConversionState:
             .join(self.scope.select("plan_id"), "plan_id", "left_semi")
             .select("user_id", "plan_id", "ts", F.col("category").alias("purchase_category"))
         )
-        self._write(new_favorites, "favorites", batch_id)
-        self._write(new_purchases, "purchases", batch_id)
+        self._write(new_favorites, "favorites", batch_id, bucketed=True)
+        self._write(new_purchases, "purchases", batch_id, bucketed=True)
         delta_f = new_favorites
         delta_p = new_purchases
-        old_f = self.history("favorites", _FAVORITES, batch_id)
-        old_p = self.history("purchases", _PURCHASES, batch_id)
 
         def matchable(f: DataFrame) -> DataFrame:
             return f.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id", "plan_id", "ts")
 
         keys_p = delta_p.select("user_id", "plan_id").distinct()
         keys_f = matchable(delta_f).select("user_id", "plan_id").distinct()
+        old_f = self.history("favorites", _FAVORITES, batch_id, self.touched_buckets(keys_p))
+        old_p = self.history("purchases", _PURCHASES, batch_id, self.touched_buckets(keys_f))
         all_f_for_new_p = matchable(old_f).join(keys_p, ["user_id", "plan_id"], "left_semi").unionByName(
             matchable(delta_f)
         )
@@ -191,14 +213,17 @@ def start_conversion_stream(
     checkpoint: str,
     with_matrix: bool = False,
     trigger: dict | None = None,
+    buckets: int = 16,
 ) -> tuple[StreamingQuery, ConversionState]:
     """Start keeping conversion counts (and optionally the matrix) current.
 
     ``favorites`` and ``purchases`` are streaming DataFrames of the event
     tables' shapes; ``plans`` is the static catalog. Returns the running query
     and the state, whose ``latest`` gives the newest published snapshot.
+    ``buckets`` splits the event history by user; raise it with the data so
+    a micro-batch that touches few users reads little history.
     """
-    state = ConversionState(favorites.sparkSession, folder, plans, with_matrix=with_matrix)
+    state = ConversionState(favorites.sparkSession, folder, plans, with_matrix=with_matrix, buckets=buckets)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

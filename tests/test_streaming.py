@@ -102,3 +102,18 @@ def test_state_update_is_idempotent(spark, tmp_path):
     once = state.latest("matrix").collect()
     state.update(events.where(F.col("ts") >= "2025-06-01"), 1)
     assert sorted(once) == sorted(state.latest("matrix").collect())
+
+
+def test_history_reads_only_touched_user_buckets(spark, tmp_path):
+    plans, favorites, purchases = (_table(spark, t) for t in ("plans", "favorites", "purchases"))
+    state = ConversionState(spark, str(tmp_path / "s"), plans, buckets=16)
+    state.update(event_stream(favorites, purchases), 0)
+    keys = spark.createDataFrame([(10000001,)], "user_id int")
+    buckets = state.touched_buckets(keys)
+    assert len(buckets) == 1
+    history = state.history("favorites", "fav_id BIGINT, user_id INT, plan_id BIGINT, ts TIMESTAMP_NTZ, category_id INT", 1, buckets)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "bucket" in plan.split("PartitionFilters")[1].split("]")[0]
+    expected_users = {r.user_id for r in history.select("user_id").distinct().collect()}
+    same_bucket = state.touched_buckets(spark.createDataFrame([(u,) for u in expected_users], "user_id int"))
+    assert same_bucket == buckets
