@@ -124,10 +124,13 @@ def profile_collections(
     bodies = docs.select(
         F.col(collection_column).alias("body_coll"), F.col(id_column).alias("body_id"), F.col(body_column).alias("first_doc")
     )
+    # The chosen id is always one of the collection's own documents, so an
+    # inner join loses nothing and leaves Spark free to broadcast the small
+    # per-collection side instead of shuffling every body.
     joined = firsts.join(
         bodies,
         (firsts["coll"].eqNullSafe(bodies["body_coll"])) & (firsts["first_doc_id"] == bodies["body_id"]),
-        "left",
+        "inner",
     )
     return joined.select("coll", "documents", "first_doc_id", "first_doc")
 
