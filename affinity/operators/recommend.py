@@ -193,6 +193,11 @@ def exclude_purchased(recs: DataFrame, purchased: DataFrame, item_col: str = ITE
     bought = purchased.select(
         F.col(USER_COL).alias("bought_user"), F.col("plan_id").alias("bought_plan")
     ).where(F.col("bought_user").isNotNull() & F.col("bought_plan").isNotNull())
+    # Keep only the purchases of users who got recommendations: that side is
+    # small and can be broadcast, so the purchase log is cut down before the
+    # anti join shuffles it.
+    users = recs.select(F.col(USER_COL).alias("rec_user")).distinct()
+    bought = bought.join(users, bought["bought_user"] == users["rec_user"], "left_semi")
     cond = (recs[USER_COL] == bought["bought_user"]) & (recs[item_col] == bought["bought_plan"])
     return recs.join(bought, cond, "left_anti")
 
