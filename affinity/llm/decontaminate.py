@@ -20,13 +20,14 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK = 8
+BLOCK = 4
 SHINGLE = 5
 _WORD = re.compile(r"[^\W_]+")
 _END = 1 << 60
@@ -123,7 +124,7 @@ class ItemIndex:
         """
         step, unknown = self.longest, len(self.terms)
         for n, words in enumerate(texts):
-            terms = np.fromiter((self.terms.get(w, unknown) for w in words), np.int32, len(words))
+            terms = np.fromiter(map(self.terms.get, words, repeat(unknown)), np.int32, len(words))
             known = np.flatnonzero(terms != unknown)
             if not len(known):
                 continue
