@@ -280,13 +280,11 @@ def fit_field(docs: DataFrame, text: str = "text", sample: int = 400, longest: i
     The texts are those with the smallest hashes, so reruns agree. With no
     such text the field finds nothing.
     """
-    rows = (
-        docs.select(F.col(text).alias("t"))
-        .where(F.length("t").between(1, longest) & F.col("t").rlike(r"@|[0-9]{3}"))
-        .orderBy(F.xxhash64("t"), "t")
-        .limit(sample)
-        .collect()
-    )
+    texts = docs.select(F.col(text).alias("t"), F.xxhash64(text).alias("h"))
+    texts = texts.where(F.length("t").between(1, longest) & F.col("t").rlike(r"@|[0-9]{3}"))
+    # The hashes are ranked first, so that only the chosen texts travel.
+    last = texts.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
+    rows = texts.where(F.col("h") <= last).groupBy("h").agg(F.min("t").alias("t")).orderBy("h").collect() if last is not None else []
     return learn_weights([r.t for r in rows])
 
 
