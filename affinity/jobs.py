@@ -19,6 +19,7 @@ from .functions.text import category_or_zero
 from .operators import conversion as conv
 from .operators import interactions as inter
 from .operators import lines as text_ops
+from .operators import predict as pred_ops
 from .operators import recommend as rec_ops
 from .plans import conversion as conversion_plan
 from .plans import prediction as pred_plan
@@ -27,7 +28,7 @@ from .plans import ingest as ingest_plan
 from .plans import sql_access as sql_plan
 from .session import new_run_folder, tune_for_jobs
 from .sources.documents import DocumentStore, profile_collections
-from .sources.jdbc import DERBY_DRIVER, write_jdbc
+from .sources.jdbc import write_jdbc
 from .sources.tables import SHOP_TABLES, read_table, register_parquet_tables, row_counts, save_table
 
 log = logging.getLogger(__name__)
@@ -275,14 +276,14 @@ def collection_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- rate model
 
 
-def _model_input(spark: SparkSession, data_dir: str, max_categories: int = 4):
+def _model_input(spark: SparkSession, data_dir: str, max_categories: int = 4, train: bool = True):
     frames = _frames(spark, data_dir)
-    return pred_plan.prepare(frames.user_rates, max_categories=max_categories)
+    return pred_plan.prepare(frames.user_rates, max_categories=max_categories, train=train)
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model rows with their three features as doubles."""
-    return pred_plan.feature_rows(_model_input(spark, data_dir))
+    return pred_plan.feature_rows(_model_input(spark, data_dir, train=False))
 
 
 def indexed_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +293,7 @@ def indexed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model rows with their repeatable 70/30 side."""
-    return pred_plan.split_rows(_model_input(spark, data_dir))
+    return pred_plan.split_rows(_model_input(spark, data_dir, train=False))
 
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,7 +318,7 @@ def prediction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observed_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean observed rate and rows per category pair over train rows."""
-    return pred_plan.observed_rate_matrix(_model_input(spark, data_dir))
+    return pred_plan.observed_rate_matrix(_model_input(spark, data_dir, train=False))
 
 
 def prediction_vs_observed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,19 +326,23 @@ def prediction_vs_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred_plan.prediction_vs_observed(chained_model_scores(spark, data_dir))
 
 
+def prediction_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the prediction job's test error (``rmse``) and the number of scored rows."""
+    return pred_ops.rmse(chained_model_scores(spark, data_dir))
+
+
 def predict_conversion_jdbc(
-    spark: SparkSession, data_dir: str, url: str | None = None, options: dict[str, str] | None = None
+    spark: SparkSession, data_dir: str, url: str, options: dict[str, str] | None = None
 ) -> DataFrame:
     """The whole prediction job with the matrix appended to table ``favorite_insure``.
 
-    Without a ``url`` the table lives in an embedded in-memory database of
-    this process. The test RMSE is logged; the appended records are returned.
+    The database must be reachable from every executor. The test RMSE is
+    logged, and ``prediction_run_report`` returns it; the appended records are
+    returned.
     """
-    url = url or f"jdbc:derby:memory:affinity_{uuid.uuid4().hex[:12]};create=true"
-    options = options or {"driver": DERBY_DRIVER}
     frames = _frames(spark, data_dir)
     run = pred_plan.predict_conversion(
-        frames.user_rates, lambda records: write_jdbc(records, url, "favorite_insure", options)
+        frames.user_rates, lambda records: write_jdbc(records, url, "favorite_insure", options or {})
     )
     log.info("prediction job: test RMSE %s over %d rows", run.rmse, run.test_rows)
     return run.records
