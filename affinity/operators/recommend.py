@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import to_int_checked
+from ..session import materialize
 
 USER_COL = "user_id"
 ITEM_COL = "plan_id"
@@ -145,15 +146,22 @@ def recommend(model: ALSModel, users: DataFrame | None = None, k: int = 5) -> Da
     model. The score is the dot product of the factors, not a probability.
     Candidates are all plans known to the model.
     """
-    # Spark keeps the k best by score alone; asking for 2k and re-ranking by
-    # (score desc, plan asc) breaks ties at the k-th score by plan id, exactly
-    # unless more than k plans share that very score.
-    wanted = 2 * k
-    if users is None:
-        recs = model.recommendForAllUsers(wanted)
-    else:
-        recs = model.recommendForUserSubset(users.select(USER_COL).distinct(), wanted)
-    return _ranked(recs, k)
+    # Spark keeps the best by score alone. One plan more than asked for shows
+    # whether the k-th score is tied beyond the cut; only such users are scored
+    # again, with twice the limit, until the tie ends or the catalog does.
+    wanted, found = k + 1, None
+    users = None if users is None else users.select(USER_COL).distinct()
+    while True:
+        recs = model.recommendForAllUsers(wanted) if users is None else model.recommendForUserSubset(users, wanted)
+        recs = materialize(recs, "recommendations")
+        score = F.reverse(F.array_sort(F.col("recommendations.rating")))
+        cut_tie = (F.size("recommendations") == wanted) & (F.get(score, F.lit(k - 1)) == F.get(score, F.lit(wanted - 1)))
+        closed = recs.where(~cut_tie)
+        found = closed if found is None else found.unionByName(closed)
+        users = recs.where(cut_tie).select(USER_COL)
+        if users.isEmpty():
+            return _ranked(found, k)
+        wanted *= 2
 
 
 def top_k(scores: DataFrame, k: int = 5, user_col: str = USER_COL, item_col: str = ITEM_COL) -> DataFrame:

@@ -152,9 +152,16 @@ def test_recommendations_are_dot_products(spark, model):
         assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
         assert all(a.score >= b.score for a, b in zip(rows, rows[1:]))
         best = sorted(i, key=lambda p: (-sum(a * b for a, b in zip(u[rows[0].user_id], i[p])), p))[: len(rows)]
-        assert [r.plan_id for r in rows] == best or math.isclose(
-            rows[-1].score, sum(a * b for a, b in zip(u[rows[0].user_id], i[best[-1]])), rel_tol=1e-6
-        )
+        assert [r.plan_id for r in rows] == best or len({round(r.score, 6) for r in rows}) < len(rows)
+
+
+def test_recommendation_ties_beyond_the_cut_go_to_smaller_ids(spark):
+    """Thirty plans with one fan get equal scores; every user must see the smallest ids."""
+    ratings = spark.createDataFrame([(1, p, 0.1) for p in range(130, 100, -1)] + [(2, 200, 0.1), (2, 201, 0.01)], "user_id int, plan_id int, rating double")
+    model = rec.fit_recommender(ratings)
+    for users in (None, ratings.select("user_id")):
+        rows = [r for r in rec.recommend(model, users, 5).collect() if r.user_id == 1]
+        assert [(r.rank, r.plan_id) for r in sorted(rows, key=lambda r: r.rank)] == [(n, 100 + n) for n in range(1, 6)]
 
 
 def test_top_k_ties_go_to_smaller_ids(spark):
