@@ -142,9 +142,9 @@ def purchases_after_favorite(purchases: DataFrame, scoped: DataFrame, keys: Data
     )
 
 
-def _hour(ts: Column) -> Column:
-    """Hour bucket of a time; never decreases as the time grows."""
-    return F.date_trunc("HOUR", ts)
+def _minute(ts: Column) -> Column:
+    """Minutes since 1970 of a time without zone, whatever the session's time zone."""
+    return F.unix_date(F.to_date(ts)).cast("long") * 1440 + F.hour(ts) * 60 + F.minute(ts)
 
 
 def count_earlier_favorites(favorite_events: DataFrame, purchase_events: DataFrame) -> DataFrame:
@@ -156,47 +156,47 @@ def count_earlier_favorites(favorite_events: DataFrame, purchase_events: DataFra
     purchase-after-favorite pairing would give, without building the pairs.
 
     Method: for a purchase at time t, the matches are the favorites of its
-    user and plan before t. Split time into hour buckets.
+    user and plan before t. Split time into minute buckets.
 
-    1. Per (user, plan, hour), a running count over the bucket's events in
+    1. Per (user, plan, minute), a running count over the bucket's events in
        time order, purchases sorted before favorites of the same instant,
-       gives each purchase its same-hour matches. The bucket's purchases and
+       gives each purchase its same-minute matches. The bucket's purchases and
        favorites are then counted.
-    2. Per (user, plan), a running sum over those hour rows in hour order,
-       purchase rows before favorite rows of the same hour, gives each
-       purchase row the favorites of all earlier hours.
+    2. Per (user, plan), a running sum over those minute rows in minute order,
+       purchase rows before favorite rows of the same minute, gives each
+       purchase row the favorites of all earlier minutes.
 
-    Event-level work is keyed by (user, plan, hour), so a very popular user
+    Event-level work is keyed by (user, plan, minute), so a very popular user
     and plan is spread over many tasks; the second step sees one row per
-    (user, plan, hour, category), bounded by the hours of history.
+    (user, plan, minute, category), bounded by the minutes of history.
     """
     fav = favorite_events.select(
         "user_id", "plan_id", "ts", F.lit(None).cast("string").alias("purchase_category"), F.lit(1).alias("kind")
     )
     pur = purchase_events.select("user_id", "plan_id", "ts", "purchase_category", F.lit(0).alias("kind"))
-    events = fav.unionByName(pur).withColumn("hour", _hour(F.col("ts")))
+    events = fav.unionByName(pur).withColumn("minute", _minute(F.col("ts")))
 
-    in_hour = Window.partitionBy("user_id", "plan_id", "hour").orderBy("ts", "kind").rowsBetween(
+    in_minute = Window.partitionBy("user_id", "plan_id", "minute").orderBy("ts", "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    hourly = (
-        events.withColumn("favs_before", F.sum("kind").over(in_hour))
-        .groupBy("user_id", "plan_id", "hour", "kind", "purchase_category")
+    by_minute = (
+        events.withColumn("favs_before", F.sum("kind").over(in_minute))
+        .groupBy("user_id", "plan_id", "minute", "kind", "purchase_category")
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.sum(F.when(F.col("kind") == 0, F.col("favs_before")).otherwise(0)).alias("same_hour_pairs"),
+            F.sum(F.when(F.col("kind") == 0, F.col("favs_before")).otherwise(0)).alias("same_minute_pairs"),
         )
     )
-    earlier = Window.partitionBy("user_id", "plan_id").orderBy("hour", "kind").rowsBetween(
+    earlier = Window.partitionBy("user_id", "plan_id").orderBy("minute", "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    with_prefix = hourly.withColumn(
-        "favorites_before_hour", F.sum(F.when(F.col("kind") == 1, F.col("events")).otherwise(0)).over(earlier)
+    with_prefix = by_minute.withColumn(
+        "favorites_before_minute", F.sum(F.when(F.col("kind") == 1, F.col("events")).otherwise(0)).over(earlier)
     )
     pairs = with_prefix.where(F.col("kind") == 0).select(
         "user_id",
         "purchase_category",
-        (F.col("events") * F.col("favorites_before_hour") + F.col("same_hour_pairs")).alias("pairs"),
+        (F.col("events") * F.col("favorites_before_minute") + F.col("same_minute_pairs")).alias("pairs"),
     )
     return (
         pairs.where(F.col("pairs") > 0)
@@ -243,10 +243,8 @@ def denominator(scoped: DataFrame, counts: DataFrame, kind: str = "favorites") -
     value once and inlines it, with no join and no trip through Python.
     """
     if kind == "favorites":
-        # The sum of the per-group counts equals the scoped row count, and
-        # reading it from the aggregate lets Spark reuse that aggregate's
-        # shuffle instead of scanning the favorites once more.
-        return counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total")).scalar()
+        # A plain count reads one column and shuffles one number per task.
+        return total_favorites(scoped).scalar()
     if kind == "groups":
         return total_favorite_groups(counts).scalar()
     if kind == "one":

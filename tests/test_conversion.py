@@ -151,3 +151,15 @@ def test_hot_user_and_plan_spread_over_many_hours(spark):
     p = spark.createDataFrame(purs, "user_id int, plan_id bigint, ts timestamp_ntz, purchase_category string")
     got = [tuple(r) for r in conv.count_earlier_favorites(f, p).collect()]
     assert got == [(7, "3", expected)]
+
+
+def test_counts_do_not_depend_on_the_session_time_zone(spark):
+    """Samoa skipped 30 December 2011, but times without zone have no gaps."""
+    events = spark.sql("SELECT 1 user_id, 7L plan_id, TIMESTAMP_NTZ'2011-12-30 10:00:00' ts")
+    bought = spark.sql("SELECT 1 user_id, 7L plan_id, TIMESTAMP_NTZ'2011-12-31 10:00:00' ts, '3' purchase_category")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Apia")
+        assert [tuple(r) for r in conv.count_earlier_favorites(events, bought).collect()] == [(1, "3", 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
