@@ -22,7 +22,10 @@ from pyspark.sql import types as T
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
-JSON_OPTIONS = {"allowUnquotedFieldNames": "true", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowUnquotedFieldNames": "true", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
+# A JSON number whose value is whole, written without an exponent.
+_WHOLE = r"\A-?[0-9]+(\.0*)?\z"
 
 
 def _schema(schema: T.StructType | str) -> T.StructType:
@@ -32,51 +35,50 @@ def _schema(schema: T.StructType | str) -> T.StructType:
 def parse_documents(body: Column | str, schema: T.StructType | str) -> Column:
     """A struct column of ``schema`` parsed from JSON-like document text.
 
-    Plain values come from one parse with the target types. Integer fields
-    that come out NULL get a second look, only on rows whose text could hold
-    a wrapped or exponent integer: the wrapper's digits, or a number whose
-    value is a whole number, are taken as the integer.
+    Plain values come from one parse with the target types. Only rows with a
+    number field that comes out NULL get a second look: a wrapped integer's
+    digits count for any number field, and a number whose value is whole for
+    integer fields. Text after the document makes it invalid.
     """
     body = F.col(body) if isinstance(body, str) else body
     schema = _schema(schema)
-    typed = F.from_json(body, schema, JSON_OPTIONS)
-    integral = [f for f in schema.fields if isinstance(f.dataType, _INTEGRAL)]
-    if not integral:
-        return typed
+    # Read as a list, the text must hold exactly one document: anything after it spoils the list.
+    listed = F.concat(F.lit("["), body, F.lit("]"))
 
-    wrapped_schema = T.StructType(
-        [
-            T.StructField(
-                f.name,
-                T.StructType([T.StructField("$numberLong", T.StringType()), T.StructField("$numberInt", T.StringType())]),
-            )
-            for f in integral
-        ]
-    )
-    # Whole numbers written with a fraction or exponent: the decimal parse
-    # keeps every digit, the double parse tells a JSON number from a string
-    # (the decimal reader would also accept the text "13").
-    number_schema = T.StructType([T.StructField(f.name, T.DecimalType(38, 6)) for f in integral])
-    double_schema = T.StructType([T.StructField(f.name, T.DoubleType()) for f in integral])
+    def parse(fields: list[T.StructField]) -> Column:
+        found = F.from_json(listed, T.ArrayType(T.StructType(fields)), JSON_OPTIONS)
+        return F.when(F.size(found) == 1, found[0])
+
+    typed = parse(schema.fields)
+    numeric = [f for f in schema.fields if isinstance(f.dataType, (*_INTEGRAL, T.FloatType, T.DoubleType))]
+    if not numeric:
+        return typed
     need_more = None
-    for f in integral:
+    for f in numeric:
         missing = typed[f.name].isNull()
         need_more = missing if need_more is None else need_more | missing
-    wrapped = F.when(need_more & body.contains("$number"), F.from_json(body, wrapped_schema, JSON_OPTIONS))
-    numbers = F.when(need_more, F.from_json(body, number_schema, JSON_OPTIONS))
-    doubles = F.when(need_more, F.from_json(body, double_schema, JSON_OPTIONS))
+    need_more = typed.isNotNull() & need_more
+    wrapper = T.StructType([T.StructField("$numberLong", T.StringType()), T.StructField("$numberInt", T.StringType())])
+    wrapped = F.when(need_more & body.contains("$number"), parse([T.StructField(f.name, wrapper) for f in numeric]))
+    # Whole numbers written with a fraction or exponent: the text keeps every
+    # digit, the double parse tells a JSON number from a string.
+    texts = F.when(need_more, parse([T.StructField(f.name, T.StringType()) for f in numeric]))
+    doubles = F.when(need_more, parse([T.StructField(f.name, T.DoubleType()) for f in numeric]))
 
     fields = []
     for f in schema.fields:
         value = typed[f.name]
-        if isinstance(f.dataType, _INTEGRAL):
+        if f in numeric:
             type_name = f.dataType.simpleString()
             digits = F.coalesce(wrapped[f.name]["$numberLong"], wrapped[f.name]["$numberInt"])
-            from_wrapper = F.when(digits.rlike(r"\A[+-]?[0-9]+\z"), digits.try_cast(type_name))
-            number = numbers[f.name]
-            is_number = doubles[f.name].isNotNull()
-            from_number = F.when(is_number & (number == F.floor(number)), number.try_cast(type_name))
-            value = F.coalesce(value, from_wrapper, from_number)
+            value = F.coalesce(value, F.when(digits.rlike(r"\A[+-]?[0-9]+\z"), digits.try_cast(type_name)))
+        if isinstance(f.dataType, _INTEGRAL):
+            text = texts[f.name]
+            exact = text.try_cast("decimal(38,18)")
+            whole = F.when(text.rlike(_WHOLE), F.split_part(text, F.lit("."), F.lit(1)).try_cast(type_name)).when(
+                text.rlike("[eE]") & (exact == F.floor(exact)), exact.try_cast(type_name)
+            )
+            value = F.coalesce(value, F.when(doubles[f.name].isNotNull(), whole))
         fields.append(value.alias(f.name))
     return F.when(typed.isNotNull(), F.struct(*fields))
 

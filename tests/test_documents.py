@@ -87,3 +87,19 @@ def test_document_scan_over_exported_table(spark):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_document_reads_match_reference_sql(spark, name, sql, scale):
     assert_same_rows(getattr(jobs, name)(spark, data_dir(scale)), sql, data_dir(scale))
+
+
+def test_only_whole_documents_and_exact_numbers_count(spark):
+    bodies = {
+        '{a: 1, b: 2} xyz': (None, None),
+        '{a: 1}{"a": 1}': (None, None),
+        '{a: 1},{a: 2}': (None, None),
+        '{"a": 2.0000001, "b": "NaN"}': (None, None),
+        '{"a": 2.0, "b": {"$numberLong": "5"}}': (2, 5.0),
+        '{"a": 1.2e3, "b": 1e-1}': (1200, 0.1),
+        '{"a": "13", "b": NaN}': (None, None),
+        '{"a": {"$numberLong": "9007199254740993"}, "b": 7}': (9007199254740993, 7.0),
+    }
+    rows = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
+    got = rows.select("i", parse_documents("body", "a BIGINT, b DOUBLE").alias("d")).orderBy("i").collect()
+    assert [(r.d.a, r.d.b) if r.d else (None, None) for r in got] == list(bodies.values())
