@@ -101,3 +101,18 @@ def test_warehouse_load_of_database_table_and_csv_drop(spark, tmp_path):
     assert report == {"jdbc": ("plans", f"p_{suffix}", plans.count()), "csv": ("drop", f"c_{suffix}", len(LINES) - 1)}
     with pytest.raises(ValueError):
         ingest.load_warehouse(spark, *sources)
+
+
+def test_csv_keeps_blank_lines_and_reads_ascii_digits_only(spark, tmp_path):
+    (tmp_path / "f.csv").write_text("1,2\n   \n\n\uff11\uff12,3\n 4 ,\"5\"\n", encoding="utf-8")
+    rows = read_csv(spark, str(tmp_path / "f.csv"), "a INT, b BIGINT").collect()
+    assert [tuple(r) for r in rows] == [(1, 2), (None, None), (None, 3), (4, 5)]
+
+
+def test_each_load_counts_its_own_rejects(spark):
+    name = uuid.uuid4().hex[:8]
+    for n in (1, 2):
+        lines = spark.createDataFrame([("1,2,2025-01-02 03:04:05",), ("1,2",)], "value string")
+        report = ingest.ingest_favorites_export(spark, lines, f"f_{name}_{n}", f"q_{name}")
+        assert (report.loaded, report.rejected) == (1, 1)
+    assert spark.table(f"q_{name}").count() == 2
