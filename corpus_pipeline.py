@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from affinity.llm import decontaminate, mixing, quality, sharding, simhash
 from affinity.llm.jobs import GOOD_SCORE
+from affinity.llm.rows import with_row_key
 from affinity.session import materialize
 
 
@@ -27,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Of several rows with that id one stays, and of a group without ids one.
     """
-    keyed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    keyed = with_row_key(docs)
     found = simhash.near_duplicates(keyed.select("_row", "text"), key="_row", words=4, budget=4)
     ids = found.join(keyed.select("_row", "doc_id"), "_row")
     first = ids.groupBy("component_id").agg(F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
@@ -36,14 +37,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    keyed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    keyed = with_row_key(docs)
     leaks = decontaminate.find_leaks(keyed.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
     return keyed.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for: up to three times, or not at all."""
-    keyed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    keyed = with_row_key(docs)
     draw = F.xxhash64("doc_id", "text")
     sized = keyed.select(F.col("_row").alias("row_key"), draw.alias("draw"), "source", mixing.word_count("text").alias("size"))
     taken = mixing.copies(materialize(sized, "sizes")).where("copies > 0").select(F.col("row_key").alias("_row"), "copies")
