@@ -19,9 +19,11 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 DICTIONARY_MAGIC = 0x184D2A5D
 _LAST_FRAME = struct.pack("<II", 0x184D2A50, 1)
@@ -29,9 +31,13 @@ _ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CHUNK = 1 << 16
 
-RECORD_TYPE = (
-    "archive string, position long, record_id string, record_type string, target_uri string, refers_to string, "
-    "payload_digest string, payload_bytes long, payload binary, problem string"
+#: A row of ``read_archives``.
+RECORD = pa.schema(
+    [
+        ("archive", pa.string()), ("position", pa.int64()), ("record_id", pa.string()), ("record_type", pa.string()),
+        ("target_uri", pa.string()), ("refers_to", pa.string()), ("payload_digest", pa.string()),
+        ("payload_bytes", pa.int64()), ("payload", pa.binary()), ("problem", pa.string()),
+    ]
 )
 
 
@@ -176,7 +182,7 @@ def parse_record(data: bytes) -> dict:
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True, strict: bool = True) -> DataFrame:
-    """A row per record of all archives in ``path``, as ``RECORD_TYPE``.
+    """A row per record of all archives in ``path``, as ``RECORD``.
 
     Archives are read side by side, records one frame at a time. A damaged
     record or archive fails the job; with ``strict`` off it gives a row whose
@@ -184,14 +190,10 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True, strict:
     ``payloads`` off leaves payloads out of the result after checking them.
     """
 
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def ready(rows: list[dict]) -> pd.DataFrame:
-            table = pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD_TYPE.split(", ")])
-            table["payload_bytes"] = table["payload_bytes"].astype("Int64")
-            return table
-
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ready = lambda rows: pa.RecordBatch.from_pylist(rows, schema=RECORD)
         for batch in batches:
-            for name, data in zip(batch["path"], batch["content"]):
+            for name, data in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
                 rows, size, at = [], 0, 0
                 try:
                     for at, record in frames(data):
@@ -212,7 +214,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True, strict:
                 yield ready(rows)
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInPandas(unpack, RECORD_TYPE)
+    return files.mapInArrow(unpack, from_arrow_schema(RECORD))
 
 
 def mark_revisits(records: DataFrame, key: str, payload: str, least_bytes: int = 0) -> DataFrame:
