@@ -101,7 +101,9 @@ class ConversionState:
                 .parquet(self._path(name))
             )
             return df.where(where).drop("batch", "bucket")
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def _write(self, df: DataFrame, name: str, batch_id: int, bucketed: bool = False) -> None:
@@ -124,7 +126,13 @@ class ConversionState:
         return self._read(name, schema, F.col("batch") == batch_id)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of events into the state and publish snapshots."""
+        """Fold one micro-batch of events into the state and publish snapshots.
+
+        A stream that starts over must also start with an empty folder: its
+        first batch is refused when the folder holds later ones.
+        """
+        if batch_id == 0 and not self._read("conversion_counts", _COUNTS, F.col("batch") > 0).isEmpty():
+            raise ValueError(f"{self.folder} holds the state of another checkpoint; use a new folder")
         events = batch.select(
             "kind",
             "event_id",
@@ -199,7 +207,9 @@ class ConversionState:
             df = self.spark.read.schema(f"{schema}, batch BIGINT").option("basePath", self._path(name)).parquet(
                 self._path(name)
             )
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
         last = df.agg(F.max("batch")).scalar()
         return df.where(F.col("batch") == last).drop("batch")

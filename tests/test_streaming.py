@@ -2,6 +2,7 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from affinity.plans import conversion as plan
@@ -117,3 +118,13 @@ def test_history_reads_only_touched_user_buckets(spark, tmp_path):
     expected_users = {r.user_id for r in history.select("user_id").distinct().collect()}
     same_bucket = state.touched_buckets(spark.createDataFrame([(u,) for u in expected_users], "user_id int"))
     assert same_bucket == buckets
+
+
+def test_state_of_another_checkpoint_is_refused(spark, tmp_path):
+    plans, favorites, purchases = (_table(spark, n) for n in ("plans", "favorites", "purchases"))
+    state = ConversionState(spark, str(tmp_path / "state"), plans)
+    events = event_stream(favorites, purchases)
+    for batch in (0, 1):
+        state.update(events, batch)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        state.update(events, 0)
