@@ -159,6 +159,11 @@ def category_conversion_by_groups(spark: SparkSession, data_dir: str) -> DataFra
     return conversion_plan.category_conversion_from_catalog(spark, denominator="groups")
 
 
+def plan_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan, the share of users who favorited it and later bought it."""
+    return conv.plan_conversion(*_tables(spark, data_dir, "plans", "favorites", "purchases"))
+
+
 def rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed user rates per category pair, with the number of user rate rows."""
     return _frames(spark, data_dir).matrix

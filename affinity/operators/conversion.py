@@ -303,3 +303,27 @@ def rate_matrix(rates: DataFrame) -> DataFrame:
     return rates.groupBy("favorite_category_id", "purchase_category_id").agg(
         total_rate, F.count(F.lit(1)).alias("users")
     )
+
+
+def plan_conversion(plans: DataFrame, favorites: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per in-scope plan: users who favorited it, those who bought it later, and their share.
+
+    A user counts once per plan. A purchase counts if it is strictly later
+    than one of the user's favorites of the plan, that is, if the last
+    purchase is later than the first favorite. So each side shrinks to a row per
+    user and plan before they meet. Plans without favorites have a NULL rate.
+    """
+    scope = scope_products(plans)
+    keys = ["user_id", "plan_id"]
+    fans = scope_favorites(favorites, plans).where("user_id IS NOT NULL").groupBy(*keys).agg(F.min("ts").alias("first_favorite"))
+    buyers = parse_purchases(purchases).join(scope.select("plan_id"), "plan_id", "left_semi").groupBy(*keys).agg(F.max("ts").alias("last_purchase"))
+    counts = (
+        fans.join(buyers, keys, "left")
+        .groupBy("plan_id")
+        .agg(F.count("*").alias("favorited_users"), F.count_if(F.col("last_purchase") > F.col("first_favorite")).alias("converted_users"))
+    )
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    return scope.join(counts, "plan_id", "left").select(
+        "plan_id", "name", "category_id", zero("favorited_users"), zero("converted_users"),
+        (F.col("converted_users") / F.col("favorited_users")).alias("conversion_rate"),
+    )

@@ -191,3 +191,14 @@ TABLE_PREVIEW_SQL = (
 CATEGORY_OR_ZERO_SQL = f"""
 SELECT order_id, category_id AS category_text, {_CATEGORY.replace('@C@', 'category_id')} AS category_id
 FROM purchases"""
+
+PLAN_CONVERSION_SQL = (
+    _with(_SCOPE, _SCOPED_BY_PLAN, _PARSED, _PAIRS)
+    + """,
+fans AS (SELECT plan_id, count(DISTINCT user_id) AS n FROM scoped GROUP BY plan_id),
+buyers AS (SELECT plan_id, count(DISTINCT user_id) AS n FROM pairs GROUP BY plan_id)
+SELECT p.plan_id, p.name, p.category_id, coalesce(f.n, 0) AS favorited_users, coalesce(b.n, 0) AS converted_users,
+       CASE WHEN f.n > 0 THEN coalesce(b.n, 0) / f.n END AS conversion_rate
+FROM plans p LEFT JOIN fans f USING (plan_id) LEFT JOIN buyers b USING (plan_id)
+WHERE p.category_name IN ('意外保险', '健康保险', '旅游保险', '人寿保险', '家财保险')"""
+)

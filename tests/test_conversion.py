@@ -163,3 +163,8 @@ def test_counts_do_not_depend_on_the_session_time_zone(spark):
         assert [tuple(r) for r in conv.count_earlier_favorites(events, bought).collect()] == [(1, "3", 1)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_plan_conversion(spark, scale):
+    assert_same_rows(jobs.plan_conversion(spark, data_dir(scale)), S.PLAN_CONVERSION_SQL, data_dir(scale))
