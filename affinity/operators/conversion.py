@@ -151,12 +151,14 @@ def count_earlier_favorites(favorite_events: DataFrame, purchase_events: DataFra
     """Per (user, raw purchase category): purchases times earlier favorites.
 
     ``favorite_events`` has ``user_id, plan_id, ts``; ``purchase_events`` has
-    ``user_id, plan_id, ts, purchase_category``. Rows with NULL keys or times
+    ``user_id, plan_id, ts, purchase_category``. Either may have ``n``, the
+    number of equal events a row stands for. Rows with NULL keys or times
     must already be gone. The result is what counting the rows of the
     purchase-after-favorite pairing would give, without building the pairs.
 
     Method: for a purchase at time t, the matches are the favorites of its
-    user and plan before t. Split time into minute buckets.
+    user and plan before t. Equal events become one row with a count, which
+    Spark does before the shuffle. Then split time into minute buckets.
 
     1. Per (user, plan, minute), a running count over the bucket's events in
        time order, purchases sorted before favorites of the same instant,
@@ -170,21 +172,32 @@ def count_earlier_favorites(favorite_events: DataFrame, purchase_events: DataFra
     and plan is spread over many tasks; the second step sees one row per
     (user, plan, minute, category), bounded by the minutes of history.
     """
-    fav = favorite_events.select(
-        "user_id", "plan_id", "ts", F.lit(None).cast("string").alias("purchase_category"), F.lit(1).alias("kind")
+
+    def side(events: DataFrame, category: Column, kind: int) -> DataFrame:
+        n = F.col("n") if "n" in events.columns else F.lit(1)
+        return events.select(
+            "user_id", "plan_id", "ts", category.alias("purchase_category"), F.lit(kind).alias("kind"), n.cast("long").alias("n")
+        )
+
+    both = side(favorite_events, F.lit(None).cast("string"), 1).unionByName(
+        side(purchase_events, F.col("purchase_category"), 0)
+    )
+    events = (
+        both.groupBy("user_id", "plan_id", "ts", "purchase_category", "kind")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("minute", _minute(F.col("ts")))
     )
-    pur = purchase_events.select("user_id", "plan_id", "ts", "purchase_category", F.lit(0).alias("kind"))
-    events = fav.unionByName(pur).withColumn("minute", _minute(F.col("ts")))
+    favorites = F.when(F.col("kind") == 1, F.col("n")).otherwise(0)
 
     in_minute = Window.partitionBy("user_id", "plan_id", "minute").orderBy("ts", "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     by_minute = (
-        events.withColumn("favs_before", F.sum("kind").over(in_minute))
+        events.withColumn("favs_before", F.sum(favorites).over(in_minute))
         .groupBy("user_id", "plan_id", "minute", "kind", "purchase_category")
         .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.sum(F.when(F.col("kind") == 0, F.col("favs_before")).otherwise(0)).alias("same_minute_pairs"),
+            F.sum("n").alias("events"),
+            F.sum(F.when(F.col("kind") == 0, F.col("n") * F.col("favs_before")).otherwise(0)).alias("same_minute_pairs"),
         )
     )
     earlier = Window.partitionBy("user_id", "plan_id").orderBy("minute", "kind").rowsBetween(

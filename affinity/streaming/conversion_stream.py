@@ -4,27 +4,32 @@ Favorites and purchases arrive as two streams; the catalog is a static table.
 A purchase and an earlier favorite of the same user and plan form a pair
 whichever arrives first and however far apart they are, so every event must
 stay matchable. Spark's stateful operators cannot express that (a join with
-no time bound followed by an aggregation), so each micro-batch maintains the
-result incrementally:
-
-* the batch's scoped favorites and matchable purchases are appended to event
-  history tables, one partition per batch and, inside it, per user bucket
-  (a hash of the user id), so a batch reads only the history buckets of the
-  users it touches;
-* new pairs are those between the batch's purchases and all favorites, plus
-  those between the batch's favorites and earlier purchases; they are counted
-  with the same pair counting as the batch job, without listing pairs;
-* the counts, the favorite counts and (optionally) the whole matrix are
-  written as a snapshot per batch.
-
-Every write replaces the partition of its batch id, and every read takes only
-earlier batches, so re-running a batch after a crash gives the same state;
-the query's checkpoint holds the stream progress. The published snapshot of
-the last batch equals the batch job over all events seen.
+no time bound followed by an aggregation), so each micro-batch adds its own
+changes to tables under one folder:
+
+* the batch's scoped favorites and matchable purchases, equal ones as one row
+  with a count;
+* the conversions that the batch adds per user and category: its purchases
+  with all favorites, and its favorites with earlier purchases;
+* for the matrix, how many user rates of each cell have which conversion
+  count. A rate depends only on that count and on the total of favorites, so
+  this small table gives the whole matrix, whatever the number of users.
+
+What a batch writes depends on the batch, not on the history. Every ``fanout``
+batches their changes are merged into one part, every ``fanout`` such parts
+into a larger one, and so on, so a long history is read from few parts.
+Merged parts are split by a hash of the user, and a batch reads only the
+splits of the users it touches.
+
+Nothing is overwritten or deleted. A batch writes to a folder of its own and is
+published by one row at the end; a batch that runs again after a crash is
+published again, and the last one counts. Parts that were merged are not read
+any more.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,22 +37,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from ..functions.text import parse_int_or_null
+from ..functions.rates import rate_thousandths
+from ..functions.text import category_or_zero, parse_int_or_null
 from ..operators import conversion as conv
 
-
-_FAVORITES = "fav_id BIGINT, user_id INT, plan_id BIGINT, ts TIMESTAMP_NTZ, category_id INT"
-_PURCHASES = "user_id INT, plan_id BIGINT, ts TIMESTAMP_NTZ, purchase_category STRING"
-_COUNTS = "user_id INT, purchase_category STRING, n BIGINT"
-_FAVORITE_COUNTS = "user_id INT, favorite_category_id INT, n BIGINT"
+# Tables of changes. Rows with equal keys add up in the last column.
+_CHANGES = {
+    "favorites": "user_id INT, plan_id BIGINT, ts TIMESTAMP_NTZ, n BIGINT",
+    "purchases": "user_id INT, plan_id BIGINT, ts TIMESTAMP_NTZ, purchase_category STRING, n BIGINT",
+    "conversion_counts": "user_id INT, purchase_category STRING, n BIGINT",
+    "favorite_counts": "user_id INT, favorite_category_id INT, n BIGINT",
+    "user_rates": "favorite_category_id INT, purchase_category STRING, conversions BIGINT, n BIGINT",
+    "favorite_total": "n BIGINT",
+}
+_FOR_MATRIX = ("favorite_counts", "user_rates", "favorite_total")
 _MATRIX = "favorite_category_id INT, purchase_category_id INT, total_rate DOUBLE"
+_PUBLISHED = "batch BIGINT, attempt STRING, published_at TIMESTAMP"
 
 
 def event_stream(favorites: DataFrame, purchases: DataFrame) -> DataFrame:
     """Favorites and purchases (streaming or not) in one shape with text ids."""
     fav = favorites.select(
         F.lit("favorite").alias("kind"),
-        F.col("fav_id").alias("event_id"),
         F.col("user_id").cast("string").alias("user_text"),
         F.col("plan_id").cast("string").alias("plan_text"),
         F.lit(None).cast("string").alias("category"),
@@ -55,7 +66,6 @@ def event_stream(favorites: DataFrame, purchases: DataFrame) -> DataFrame:
     )
     pur = purchases.select(
         F.lit("purchase").alias("kind"),
-        F.col("order_id").alias("event_id"),
         F.col("user_id").alias("user_text"),
         F.col("plan_id").alias("plan_text"),
         F.col("category_id").alias("category"),
@@ -64,8 +74,29 @@ def event_stream(favorites: DataFrame, purchases: DataFrame) -> DataFrame:
     return fav.unionByName(pur)
 
 
+def _summed(changes: DataFrame) -> DataFrame:
+    """One row per key with the sum of ``n``; keys that add up to nothing are gone."""
+    keys = [c for c in changes.columns if c != "n"]
+    return changes.groupBy(*keys).agg(F.sum("n").cast("long").alias("n")).where("n <> 0")
+
+
+def covering_parts(batches: int, fanout: int) -> list[tuple[int, int]]:
+    """The largest merged parts, as (level, last batch), that hold the first ``batches`` batches.
+
+    A part of level l holds ``fanout`` ** l batches and is written with the last of them.
+    """
+    parts, done, level = [], 0, 0
+    while fanout ** (level + 1) <= batches:
+        level += 1
+    for at in range(level, -1, -1):
+        while done + fanout**at <= batches:
+            done += fanout**at
+            parts.append((at, done - 1))
+    return parts
+
+
 class ConversionState:
-    """History and result snapshots of a conversion stream, under one folder."""
+    """The tables of a conversion stream, under one folder."""
 
     def __init__(
         self,
@@ -74,145 +105,160 @@ class ConversionState:
         plans: DataFrame,
         categories: Sequence[str] = conv.CORE_CATEGORIES,
         with_matrix: bool = False,
-        buckets: int = 16,
+        buckets: int = 256,
+        fanout: int = 8,
     ):
+        if fanout < 2:
+            raise ValueError(f"fanout must be 2 or more, not {fanout}")
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.scope = conv.scope_products(plans, categories).select("plan_id", "category_id")
         self.with_matrix = with_matrix
         self.buckets = buckets
+        self.fanout = fanout
 
     def _bucket(self):
         return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
 
-    def touched_buckets(self, keys: DataFrame) -> list[int]:
-        """The user buckets of ``keys``; at most ``buckets`` values reach the driver."""
-        return [r[0] for r in keys.select(self._bucket().alias("b")).distinct().collect()]
+    def touched_buckets(self, users: DataFrame) -> list[int]:
+        """The buckets of ``users`` (user_id); at most ``buckets`` values reach the driver."""
+        return [r[0] for r in users.select(self._bucket().alias("b")).distinct().collect()]
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+    def _path(self, attempt: str, name: str, level: int = 0) -> str:
+        return f"{self.folder}/{attempt}/{name}-{level}"
 
-    def _read(self, name: str, schema: str, where, bucketed: bool = False) -> DataFrame:
-        partitions = ", batch BIGINT, bucket INT" if bucketed else ", batch BIGINT"
+    def _published(self) -> DataFrame:
+        """The published batches; none before the first one."""
         try:
-            df = (
-                self.spark.read.schema(schema + partitions)
-                .option("basePath", self._path(name))
-                .parquet(self._path(name))
-            )
-            return df.where(where).drop("batch", "bucket")
+            return self.spark.read.schema(_PUBLISHED).parquet(f"{self.folder}/published")
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], schema)
-
-    def _write(self, df: DataFrame, name: str, batch_id: int, bucketed: bool = False) -> None:
-        path = f"{self._path(name)}/batch={batch_id}"
-        if bucketed:
-            df.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(path)
-        else:
-            df.write.mode("overwrite").parquet(path)
-
-    def history(self, name: str, schema: str, batch_id: int, buckets: list[int] | None = None) -> DataFrame:
-        """Events of earlier batches, limited to ``buckets`` of users when given."""
-        if buckets is not None and not buckets:
-            return self.spark.createDataFrame([], schema)
-        where = F.col("batch") < batch_id
-        if buckets is not None:
-            where = where & F.col("bucket").isin(buckets)
-        return self._read(name, schema, where, bucketed=True)
-
-    def snapshot(self, name: str, schema: str, batch_id: int) -> DataFrame:
-        return self._read(name, schema, F.col("batch") == batch_id)
+            return self.spark.createDataFrame([], _PUBLISHED)
+
+    def parts_before(self, batch_id: int) -> list[tuple[int, str]]:
+        """(level, attempt) of the parts that hold all batches before ``batch_id``."""
+        parts = covering_parts(batch_id, self.fanout)
+        if not parts:
+            return []
+        rows = self._published().where(F.col("batch").isin([last for _, last in parts]))
+        attempts = {r.batch: r.attempt for r in rows.orderBy("published_at").collect()}
+        if missing := [last for _, last in parts if last not in attempts]:
+            raise ValueError(f"{self.folder} lacks batch {missing[0]}: it does not belong to this checkpoint")
+        return [(level, attempts[last]) for level, last in parts]
+
+    def read(self, name: str, parts: list[tuple[int, str]], buckets: list[int] | None = None) -> DataFrame:
+        """The changes in ``parts``; from merged parts only those of the users in ``buckets``, when given."""
+        schema = _CHANGES[name]
+        split = [self._path(a, name, level) for level, a in parts if level and "user_id" in schema]
+        whole = [self._path(a, name, level) for level, a in parts if not (level and "user_id" in schema)]
+        out = self.spark.read.schema(schema).parquet(*whole) if whole else self.spark.createDataFrame([], schema)
+        for path in split:
+            merged = self.spark.read.schema(f"{schema}, bucket INT").parquet(path)
+            if buckets is not None:
+                merged = merged.where(F.col("bucket").isin(buckets))
+            out = out.unionByName(merged.drop("bucket"))
+        return out
+
+    def _merge(self, batch_id: int, attempt: str) -> None:
+        """Write the merged parts that end with this batch, each from those one level below."""
+        level, size = 1, self.fanout
+        while (batch_id + 1) % size == 0:
+            # The parts before this batch end with the other parts of the level below.
+            parts = self.parts_before(batch_id + 1 - size // self.fanout)[1 - self.fanout :] + [(level - 1, attempt)]
+            for name in _CHANGES:
+                if name in _FOR_MATRIX and not self.with_matrix:
+                    continue
+                merged = _summed(self.read(name, parts))
+                path = self._path(attempt, name, level)
+                if "user_id" in merged.columns:
+                    merged.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+                else:
+                    merged.write.parquet(path)
+            level, size = level + 1, size * self.fanout
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of events into the state and publish snapshots.
+        """Add one micro-batch of events to the state and publish the result.
 
         A stream that starts over must also start with an empty folder: its
         first batch is refused when the folder holds later ones.
         """
-        if batch_id == 0 and not self._read("conversion_counts", _COUNTS, F.col("batch") > 0).isEmpty():
+        if batch_id == 0 and not self._published().where("batch > 0").isEmpty():
             raise ValueError(f"{self.folder} holds the state of another checkpoint; use a new folder")
+        attempt = f"batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+        before, own = self.parts_before(batch_id), [(0, attempt)]
+
+        def add(name: str, changes: DataFrame) -> DataFrame:
+            _summed(changes).write.parquet(self._path(attempt, name))
+            return self.read(name, own)
+
         events = batch.select(
             "kind",
-            "event_id",
             parse_int_or_null("user_text", "int").alias("user_id"),
             parse_int_or_null("plan_text", "bigint").alias("plan_id"),
-            "category",
             "ts",
+            F.col("category").alias("purchase_category"),
+            F.lit(1).alias("n"),
         )
-        fav = events.where(F.col("kind") == "favorite")
-        new_favorites = fav.join(self.scope, "plan_id", "inner").select(
-            F.col("event_id").alias("fav_id"), "user_id", "plan_id", "ts", "category_id"
+        scoped = events.where("kind = 'favorite'").join(self.scope, "plan_id")
+        matchable = "user_id IS NOT NULL AND ts IS NOT NULL"
+        favorites = add("favorites", scoped.where(matchable).select("user_id", "plan_id", "ts", "n"))
+        bought = events.where("kind = 'purchase'").where(matchable).join(self.scope, "plan_id", "left_semi")
+        purchases = add("purchases", bought.select("user_id", "plan_id", "ts", "purchase_category", "n"))
+
+        users = scoped.select("user_id").union(purchases.select("user_id")).distinct()
+        touched = self.touched_buckets(users)
+        keys = ["user_id", "plan_id"]
+        old_favorites = self.read("favorites", before, touched).join(purchases.select(keys).distinct(), keys, "left_semi")
+        old_purchases = self.read("purchases", before, touched).join(favorites.select(keys).distinct(), keys, "left_semi")
+        add(
+            "conversion_counts",
+            conv.count_earlier_favorites(old_favorites.unionByName(favorites), purchases).unionByName(
+                conv.count_earlier_favorites(favorites, old_purchases)
+            ),
         )
-        new_purchases = (
-            events.where(
-                (F.col("kind") == "purchase")
-                & F.col("user_id").isNotNull()
-                & F.col("plan_id").isNotNull()
-                & F.col("ts").isNotNull()
-            )
-            .join(self.scope.select("plan_id"), "plan_id", "left_semi")
-            .select("user_id", "plan_id", "ts", F.col("category").alias("purchase_category"))
-        )
-        self._write(new_favorites, "favorites", batch_id, bucketed=True)
-        self._write(new_purchases, "purchases", batch_id, bucketed=True)
-        delta_f = new_favorites
-        delta_p = new_purchases
-
-        def matchable(f: DataFrame) -> DataFrame:
-            return f.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id", "plan_id", "ts")
-
-        keys_p = delta_p.select("user_id", "plan_id").distinct()
-        keys_f = matchable(delta_f).select("user_id", "plan_id").distinct()
-        old_f = self.history("favorites", _FAVORITES, batch_id, self.touched_buckets(keys_p))
-        old_p = self.history("purchases", _PURCHASES, batch_id, self.touched_buckets(keys_f))
-        all_f_for_new_p = matchable(old_f).join(keys_p, ["user_id", "plan_id"], "left_semi").unionByName(
-            matchable(delta_f)
+        if self.with_matrix:
+            counts = scoped.select("user_id", F.col("category_id").alias("favorite_category_id"), "n")
+            add("favorite_total", add("favorite_counts", counts).select("n"))
+            now = self._user_rates(before + own, users, touched)
+            add("user_rates", now.unionByName(self._user_rates(before, users, touched).withColumn("n", -F.col("n"))))
+            self._matrix(before + own).write.parquet(self._path(attempt, "matrix"))
+        self._merge(batch_id, attempt)
+        row = self.spark.range(1).select(
+            F.lit(batch_id).cast("long").alias("batch"), F.lit(attempt).alias("attempt"), F.current_timestamp().alias("published_at")
         )
-        old_p_for_new_f = old_p.join(keys_f, ["user_id", "plan_id"], "left_semi")
-        new_pairs = conv.count_earlier_favorites(all_f_for_new_p, delta_p).unionByName(
-            conv.count_earlier_favorites(matchable(delta_f), old_p_for_new_f)
+        row.write.mode("append").parquet(f"{self.folder}/published")
+
+    def _user_rates(self, parts: list[tuple[int, str]], users: DataFrame, buckets: list[int]) -> DataFrame:
+        """How many rates of ``users`` each cell has per conversion count, as of ``parts``."""
+        users = users.select(F.col("user_id").alias("_user"))
+        favorites = _summed(self.read("favorite_counts", parts, buckets)).drop("n")
+        favorites = favorites.join(users, F.col("user_id").eqNullSafe(F.col("_user")), "left_semi")
+        conversions = _summed(self.read("conversion_counts", parts, buckets)).withColumnRenamed("n", "conversions")
+        return (
+            favorites.join(conversions, "user_id", "left")
+            .groupBy("favorite_category_id", "purchase_category", "conversions")
+            .agg(F.count("*").alias("n"))
         )
 
-        previous = batch_id - 1
-        counts = (
-            self.snapshot("conversion_counts", _COUNTS, previous)
-            .unionByName(new_pairs)
-            .groupBy("user_id", "purchase_category")
-            .agg(F.sum("n").cast("long").alias("n"))
+    def _matrix(self, parts: list[tuple[int, str]]) -> DataFrame:
+        total = self.read("favorite_total", parts).agg(F.sum("n").alias("total")).scalar()
+        rate = rate_thousandths("conversions", total)
+        return (
+            _summed(self.read("user_rates", parts))
+            .groupBy("favorite_category_id", category_or_zero(F.col("purchase_category")).alias("purchase_category_id"))
+            .agg((F.sum(F.col("n") * rate) / 1000.0).alias("total_rate"))
         )
-        self._write(counts, "conversion_counts", batch_id)
-
-        if self.with_matrix:
-            fav_counts = (
-                self.snapshot("favorite_counts", _FAVORITE_COUNTS, previous)
-                .unionByName(conv.favorite_counts(delta_f))
-                .groupBy("user_id", "favorite_category_id")
-                .agg(F.sum("n").cast("long").alias("n"))
-            )
-            self._write(fav_counts, "favorite_counts", batch_id)
-            fav_counts = self.snapshot("favorite_counts", _FAVORITE_COUNTS, batch_id)
-            total = fav_counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total")).scalar()
-            rates = conv.user_rates(
-                fav_counts, self.snapshot("conversion_counts", _COUNTS, batch_id), total, "binary"
-            )
-            matrix = conv.rate_matrix(rates).select("favorite_category_id", "purchase_category_id", "total_rate")
-            self._write(matrix, "matrix", batch_id)
 
     def latest(self, name: str) -> DataFrame:
-        """The newest published snapshot of ``conversion_counts`` or ``matrix``."""
-        schema = {"conversion_counts": _COUNTS, "matrix": _MATRIX, "favorite_counts": _FAVORITE_COUNTS}[name]
-        try:
-            df = self.spark.read.schema(f"{schema}, batch BIGINT").option("basePath", self._path(name)).parquet(
-                self._path(name)
-            )
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
+        """``conversion_counts``, ``favorite_counts`` or ``matrix`` as of the last published batch."""
+        schema = {**_CHANGES, "matrix": _MATRIX}[name]
+        last = self._published().orderBy(F.desc("batch"), F.desc("published_at")).first()
+        if last is None:
             return self.spark.createDataFrame([], schema)
-        last = df.agg(F.max("batch")).scalar()
-        return df.where(F.col("batch") == last).drop("batch")
+        if name == "matrix":
+            return self.spark.read.schema(schema).parquet(self._path(last.attempt, name))
+        return _summed(self.read(name, self.parts_before(last.batch + 1)))
 
 
 def start_conversion_stream(
@@ -223,17 +269,19 @@ def start_conversion_stream(
     checkpoint: str,
     with_matrix: bool = False,
     trigger: dict | None = None,
-    buckets: int = 16,
+    buckets: int = 256,
+    fanout: int = 8,
 ) -> tuple[StreamingQuery, ConversionState]:
     """Start keeping conversion counts (and optionally the matrix) current.
 
     ``favorites`` and ``purchases`` are streaming DataFrames of the event
     tables' shapes; ``plans`` is the static catalog. Returns the running query
-    and the state, whose ``latest`` gives the newest published snapshot.
-    ``buckets`` splits the event history by user; raise it with the data so
-    a micro-batch that touches few users reads little history.
+    and the state, whose ``latest`` gives the result as of the last batch.
+    ``buckets`` splits merged history by user: more of them let a batch of few
+    users read less. ``fanout`` is the number of parts merged into one. Keep
+    both, and ``with_matrix``, as they are for the life of a checkpoint.
     """
-    state = ConversionState(favorites.sparkSession, folder, plans, with_matrix=with_matrix, buckets=buckets)
+    state = ConversionState(favorites.sparkSession, folder, plans, with_matrix=with_matrix, buckets=buckets, fanout=fanout)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from affinity.plans import conversion as plan
-from affinity.streaming.conversion_stream import ConversionState, event_stream, start_conversion_stream
+from affinity.streaming.conversion_stream import ConversionState, covering_parts, event_stream, start_conversion_stream
 from affinity.streaming.incremental_load import append_new_rows, start_incremental_load
 
 from .support import data_dir
@@ -105,19 +105,60 @@ def test_state_update_is_idempotent(spark, tmp_path):
     assert sorted(once) == sorted(state.latest("matrix").collect())
 
 
-def test_history_reads_only_touched_user_buckets(spark, tmp_path):
+def _updates(spark, folder, batches, **options):
+    """A state after the events of every table, dealt to ``batches`` by their time."""
     plans, favorites, purchases = (_table(spark, t) for t in ("plans", "favorites", "purchases"))
-    state = ConversionState(spark, str(tmp_path / "s"), plans, buckets=16)
-    state.update(event_stream(favorites, purchases), 0)
-    keys = spark.createDataFrame([(10000001,)], "user_id int")
-    buckets = state.touched_buckets(keys)
+    state = ConversionState(spark, str(folder), plans, **options)
+    events = event_stream(favorites, purchases)
+    for batch in range(batches):
+        state.update(events.where(F.pmod(F.coalesce(F.dayofyear("ts"), F.lit(0)), F.lit(batches)) == batch), batch)
+    return state, plan.conversion_frames(plans, favorites, purchases)
+
+
+def test_parts_cover_every_batch_once():
+    for fanout in (2, 3, 8):
+        for batches in range(70):
+            parts = covering_parts(batches, fanout)
+            held = [b for level, last in parts for b in range(last + 1 - fanout**level, last + 1)]
+            assert held == list(range(batches))
+            assert len(parts) <= (fanout - 1) * 7
+
+
+def test_merged_history_gives_the_same_result(spark, tmp_path):
+    state, frames = _updates(spark, tmp_path / "s", 4, with_matrix=True, fanout=2, buckets=4)
+    assert [level for level, _ in state.parts_before(4)] == [2]
+    assert _same(state.latest("conversion_counts"), frames.conversion_counts)
+    assert _same(state.latest("matrix"), frames.matrix.select("favorite_category_id", "purchase_category_id", "total_rate"))
+
+
+def test_merged_history_is_read_only_for_touched_users(spark, tmp_path):
+    state, _ = _updates(spark, tmp_path / "s", 2, fanout=2, buckets=16)
+    buckets = state.touched_buckets(spark.createDataFrame([(10000001,)], "user_id int"))
     assert len(buckets) == 1
-    history = state.history("favorites", "fav_id BIGINT, user_id INT, plan_id BIGINT, ts TIMESTAMP_NTZ, category_id INT", 1, buckets)
-    plan = history._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "bucket" in plan.split("PartitionFilters")[1].split("]")[0]
-    expected_users = {r.user_id for r in history.select("user_id").distinct().collect()}
-    same_bucket = state.touched_buckets(spark.createDataFrame([(u,) for u in expected_users], "user_id int"))
-    assert same_bucket == buckets
+    history = state.read("favorites", state.parts_before(2), buckets)
+    explained = history._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in explained.split("PartitionFilters")[1].split("]")[0]
+    assert state.touched_buckets(history) == buckets
+
+
+def test_a_small_batch_writes_little(spark, tmp_path):
+    plans = _table(spark, "plans")
+    state, _ = _updates(spark, tmp_path / "s", 1, with_matrix=True)
+    favorite = _table(spark, "favorites").join(plan.conv.scope_products(plans).select("plan_id"), "plan_id", "left_semi")
+    one = favorite.where("user_id IS NOT NULL AND ts IS NOT NULL").orderBy("fav_id").limit(1)
+    state.update(event_stream(one, _table(spark, "purchases").limit(0)), 1)
+    attempt = state.parts_before(2)[1:]
+    assert state.read("favorites", attempt).count() == 1
+    assert state.read("favorite_counts", attempt).count() == 1
+    user = one.first().user_id
+    assert {r.user_id for r in state.read("conversion_counts", attempt).collect()} <= {user}
+
+
+def test_lost_state_is_noticed(spark, tmp_path):
+    plans, favorites, purchases = (_table(spark, n) for n in ("plans", "favorites", "purchases"))
+    state = ConversionState(spark, str(tmp_path / "empty"), plans)
+    with pytest.raises(ValueError, match="lacks batch"):
+        state.update(event_stream(favorites, purchases), 3)
 
 
 def test_state_of_another_checkpoint_is_refused(spark, tmp_path):
