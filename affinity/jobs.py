@@ -2,8 +2,9 @@
 
 Each function takes a ``SparkSession`` and the folder holding the shop's
 Parquet tables (``plans.parquet``, ``favorites.parquet``, ...), registers those
-files as catalog tables and returns the job's result as a lazy DataFrame.
-Nothing is collected: the caller decides whether to show, count or write it.
+files as catalog tables and returns the job's result as a DataFrame. Reports
+are lazy; jobs that load tables, train models or need an intermediate result
+twice write files when called.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from .operators import interactions as inter
 from .operators import lines as text_ops
 from .operators import predict as pred_ops
 from .operators import recommend as rec_ops
+from .operators import shopping
 from .plans import conversion as conversion_plan
 from .plans import prediction as pred_plan
 from .plans import recommendation as rec_plan
@@ -164,6 +166,16 @@ def plan_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return conv.plan_conversion(*_tables(spark, data_dir, "plans", "favorites", "purchases"))
 
 
+def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how long users take from favoriting a plan to buying it."""
+    return shopping.time_to_purchase(*_tables(spark, data_dir, "plans", "favorites", "purchases"))
+
+
+def similar_plans(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each plan, the plans most favored by the same users."""
+    return shopping.similar_plans(*_tables(spark, data_dir, "plans", "favorites"), k=k)
+
+
 def rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed user rates per category pair, with the number of user rate rows."""
     return _frames(spark, data_dir).matrix
@@ -478,6 +490,18 @@ def favorites_csv_ingest(spark: SparkSession, data_dir: str, table: str | None =
     return spark.table(report.table)
 
 
+def clean_purchases(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Load the usable purchase orders into a new typed table, the others into a quarantine.
+
+    Returns the loaded table; counts are logged.
+    """
+    (purchases,) = _tables(spark, data_dir, "purchases")
+    table = table or _fresh_name("purchases_clean")
+    report = ingest_plan.clean_purchases(spark, purchases, table, f"{table}_quarantine")
+    log.info("orders: %d loaded into %s, %d quarantined", report.loaded, table, report.rejected)
+    return spark.table(report.table)
+
+
 def table_sink(spark: SparkSession, data_dir: str, table: str | None = None, mode: str = "error") -> DataFrame:
     """Save the valid export rows as a managed table and read it back."""
     (lines,) = _tables(spark, data_dir, "favorite_export")

@@ -202,3 +202,37 @@ SELECT p.plan_id, p.name, p.category_id, coalesce(f.n, 0) AS favorited_users, co
 FROM plans p LEFT JOIN fans f USING (plan_id) LEFT JOIN buyers b USING (plan_id)
 WHERE p.category_name IN ('意外保险', '健康保险', '旅游保险', '人寿保险', '家财保险')"""
 )
+
+TIME_TO_PURCHASE_SQL = (
+    _with(_SCOPE, _SCOPED_BY_PLAN, _PARSED)
+    + """,
+delays AS (
+  SELECT p.order_id, f.category_id, min(epoch_us(p.ts) - epoch_us(f.ts)) AS delay
+  FROM parsed p JOIN scoped f ON p.user_id = f.user_id AND p.plan_id = f.plan_id AND p.ts > f.ts
+  GROUP BY ALL
+), placed AS (
+  SELECT category_id, delay, row_number() OVER (PARTITION BY category_id ORDER BY delay) AS place,
+         count(*) OVER (PARTITION BY category_id) AS orders
+  FROM delays
+)
+SELECT category_id, any_value(orders) AS orders,
+       min(delay) FILTER (place * 100 >= orders * 50) / 1e6 AS median_seconds,
+       min(delay) FILTER (place * 100 >= orders * 90) / 1e6 AS p90_seconds
+FROM placed GROUP BY category_id"""
+)
+
+SIMILAR_PLANS_SQL = (
+    _with(_SCOPE, _SCOPED_BY_PLAN)
+    + """,
+fans AS (SELECT DISTINCT user_id, plan_id FROM scoped WHERE user_id IS NOT NULL),
+sizes AS (SELECT plan_id, count(*) AS n FROM fans GROUP BY plan_id),
+common AS (
+  SELECT a.plan_id, b.plan_id AS similar_plan_id, count(*) AS common_users
+  FROM fans a JOIN fans b ON a.user_id = b.user_id AND a.plan_id <> b.plan_id GROUP BY ALL
+), alike AS (
+  SELECT c.*, common_users / (x.n + y.n - common_users) AS similarity
+  FROM common c JOIN sizes x ON x.plan_id = c.plan_id JOIN sizes y ON y.plan_id = c.similar_plan_id
+)
+SELECT *, row_number() OVER (PARTITION BY plan_id ORDER BY similarity DESC, similar_plan_id) AS rank
+FROM alike QUALIFY rank <= 5"""
+)

@@ -1,4 +1,4 @@
-"""Reference SQL for the favorites export load, written for DuckDB."""
+"""Reference SQL for the warehouse loads, written for DuckDB."""
 
 from __future__ import annotations
 
@@ -26,3 +26,24 @@ WITH l AS (
 SELECT user_id, plan_id, ts FROM typed
 WHERE n = 3 AND (u = '' OR user_id IS NOT NULL) AND (p = '' OR plan_id IS NOT NULL) AND (t = '' OR ts IS NOT NULL)
 """
+
+# White space as in the Spark jobs, in RE2 syntax.
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]"
+
+# Orders whose ids are integers; a blank category is 0.
+CLEAN_PURCHASES_SQL = rf"""
+WITH stripped AS (
+  SELECT DISTINCT order_id, ts, dt,
+         regexp_replace(user_id, '\A{_WS}+|{_WS}+\z', '', 'g') AS u,
+         regexp_replace(plan_id, '\A{_WS}+|{_WS}+\z', '', 'g') AS p,
+         coalesce(regexp_replace(category_id, '\A{_WS}+|{_WS}+\z', '', 'g'), '') AS c
+  FROM purchases
+), typed AS (
+  SELECT order_id,
+         CASE WHEN regexp_full_match(u, '[+-]?[0-9]+') THEN TRY_CAST(u AS INTEGER) END AS user_id,
+         CASE WHEN regexp_full_match(p, '[+-]?[0-9]+') THEN TRY_CAST(p AS BIGINT) END AS plan_id,
+         CASE WHEN c = '' THEN 0 WHEN regexp_full_match(c, '[+-]?[0-9]+') THEN TRY_CAST(c AS INTEGER) END AS category_id,
+         ts, dt
+  FROM stripped
+)
+SELECT * FROM typed WHERE user_id IS NOT NULL AND plan_id IS NOT NULL AND category_id IS NOT NULL"""
