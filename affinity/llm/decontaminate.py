@@ -27,7 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK = 4
+BLOCK = 4  # items; more where the table of block maxima would grow too large
+MAXIMA = 16 << 20
 SHINGLE = 5
 _WORD = re.compile(r"[^\W_]+")
 _END = 1 << 60
@@ -72,10 +73,11 @@ class ItemIndex:
                 items, values = self.postings[self.terms[w]]
                 items.append(item)
                 values.append(x / whole)
-        blocks = len(texts) // BLOCK + 1
+        self.block = max(BLOCK, -(-len(texts) * (len(self.terms) + 1) // MAXIMA))
+        blocks = len(texts) // self.block + 1
         self.block_max = np.zeros((len(self.terms) + 1, blocks), np.float32)  # the last row is for unknown words
         for t, (items, values) in enumerate(self.postings):
-            np.maximum.at(self.block_max[t], np.array(items) // BLOCK, values)
+            np.maximum.at(self.block_max[t], np.array(items) // self.block, values)
         self.term_max = self.block_max.max(axis=1, initial=0).tolist()
 
     def search(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
@@ -95,10 +97,10 @@ class ItemIndex:
             item = lists[pivot][0]
             while pivot + 1 < len(lists) and lists[pivot + 1][0] == item:
                 pivot += 1
-            block = item // BLOCK
+            block = item // self.block
             if sum(self.block_max[t, block] for _, _, t in lists[: pivot + 1]) < threshold - 1e-5:
                 # No item up to the end of this block, or to the next list's item, can reach the threshold.
-                goal = min((block + 1) * BLOCK, lists[pivot + 1][0] if pivot + 1 < len(lists) else _END)
+                goal = min((block + 1) * self.block, lists[pivot + 1][0] if pivot + 1 < len(lists) else _END)
                 moving = lists[: pivot + 1]
             elif lists[0][0] == item:
                 moving = lists[: pivot + 1]
@@ -163,7 +165,7 @@ def split_item(words: list[str]) -> tuple[list[str], list[str]]:
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.8, index_bytes: int = 32 << 20
+    docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.8, index_bytes: int = 8 << 20
 ) -> DataFrame:
     """(doc_id, item_id, score, question_overlap, answer_overlap) for each text and item it holds.
 
