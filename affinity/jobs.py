@@ -452,6 +452,11 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec_plan.recommend_all_users(model, plans)
 
 
+def recommender_evaluation(spark: SparkSession, data_dir: str, cutoff: str = "2025-10-01 00:00:00", k: int = 5) -> DataFrame:
+    """Purchases from ``cutoff`` on that a recommender trained on earlier events foresaw, against popular plans."""
+    return rec_plan.evaluate_recommender(*_tables(spark, data_dir, "plans", "favorites", "purchases"), cutoff=cutoff, k=k)
+
+
 # ---------------------------------------------------------------- SQL access
 
 

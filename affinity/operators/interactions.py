@@ -89,6 +89,14 @@ def to_ratings(valid: DataFrame) -> DataFrame:
     )
 
 
+def purchased_plans(purchases: DataFrame) -> DataFrame:
+    """``user_id INT, plan_id INT`` of each purchase, repeats kept; blank ids are dropped, junk fails the job."""
+    return drop_blank_ids(purchases).select(
+        parse_int_strict("user_id", "int", "user id").alias("user_id"),
+        parse_int_strict("plan_id", "int", "plan id").alias("plan_id"),
+    )
+
+
 def purchase_history(purchases: DataFrame) -> DataFrame:
     """Every plan each user bought: ``user_id, plans`` ascending, repeats kept.
 
@@ -98,11 +106,7 @@ def purchase_history(purchases: DataFrame) -> DataFrame:
     distinct plans, however many purchases the user made; each plan is then
     repeated as often as it was bought.
     """
-    typed = drop_blank_ids(purchases).select(
-        parse_int_strict("user_id", "int", "user id").alias("user_id"),
-        parse_int_strict("plan_id", "int", "plan id").alias("plan_id"),
-    )
-    per_plan = typed.groupBy("user_id", "plan_id").agg(F.count(F.lit(1)).cast("int").alias("times"))
+    per_plan = purchased_plans(purchases).groupBy("user_id", "plan_id").agg(F.count(F.lit(1)).cast("int").alias("times"))
     return per_plan.groupBy("user_id").agg(
         F.flatten(
             F.transform(

@@ -1,6 +1,7 @@
 """Rate models and the recommender: laws that hold whatever the fitted values."""
 
 import math
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from affinity.operators import recommend as rec
 from affinity.plans import prediction as pred_plan
 from affinity.plans import prediction_sql
 from affinity.plans import recommendation as rec_plan
+from affinity.plans import recommendation_sql
 from affinity.plans.conversion import conversion_frames
 
+from .fixtures import FAVORITES_SCHEMA, PLANS, PLANS_SCHEMA, PURCHASES_SCHEMA, day
 from .support import assert_same_rows, data_dir
 
 
@@ -145,14 +148,14 @@ def test_recommendations_are_dot_products(spark, model):
     for r in recs:
         dot = sum(a * b for a, b in zip(u[r.user_id], i[r.plan_id]))
         assert math.isclose(r.score, dot, rel_tol=1e-5, abs_tol=1e-9)
-    by_user = {}
-    for r in sorted(recs, key=lambda r: (r.user_id, r.rank)):
-        by_user.setdefault(r.user_id, []).append(r)
-    for rows in by_user.values():
-        assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
-        assert all(a.score >= b.score for a, b in zip(rows, rows[1:]))
-        best = sorted(i, key=lambda p: (-sum(a * b for a, b in zip(u[rows[0].user_id], i[p])), p))[: len(rows)]
-        assert [r.plan_id for r in rows] == best or len({round(r.score, 6) for r in rows}) < len(rows)
+    # The whole catalog's scores, as the model gives them, ranked here.
+    everything = model.recommendForUserSubset(users, len(i)).collect()
+    best = {
+        (r.user_id, n): (p.plan_id, p.rating)
+        for r in everything
+        for n, p in enumerate(sorted(r.recommendations, key=lambda p: (-p.rating, p.plan_id))[:5], 1)
+    }
+    assert {(r.user_id, r.rank): (r.plan_id, r.score) for r in recs} == best
 
 
 def test_recommendation_ties_beyond_the_cut_go_to_smaller_ids(spark):
@@ -179,6 +182,33 @@ def test_exclude_purchased_keeps_ranks(spark):
     assert got == [(1, 11, 0.8, 2), (2, 10, 0.7, 1)]
 
 
+def test_evaluation_matches_reference_sql_and_its_own_laws(spark):
+    found = jobs.recommender_evaluation(spark, data_dir("sf0.01"))
+    assert_same_rows(found.select("users", "pairs", "popular_hits"), recommendation_sql.LATER_PURCHASES_SQL, data_dir("sf0.01"))
+    r = found.first()
+    assert 0 < r.model_hits <= min(r.pairs, 5 * r.users)
+    assert math.isclose(r.model_recall, r.model_hits / r.pairs) and math.isclose(r.popular_recall, r.popular_hits / r.pairs)
+
+
+def test_evaluation_by_hand(spark):
+    liked = [(7, 1, 1), (7, 2, 1), (8, 2, 2), (8, 3, 9), (9, 1, None)]
+    bought = [
+        ("7", "1", 5), (" 7", "01", 6),  # one pair, on the cutoff and after it
+        ("8", "3", 7), ("8", " ", 7), ("8", "2", None),
+        ("9", "1", 7),  # its user has no rating with a time before the cutoff
+    ]
+    plans = spark.createDataFrame(PLANS, PLANS_SCHEMA)
+    favorites = spark.createDataFrame([(n, u, p, day(d), None) for n, (u, p, d) in enumerate(liked)], FAVORITES_SCHEMA)
+    purchases = spark.createDataFrame([(n, u, p, None, day(d), None) for n, (u, p, d) in enumerate(bought)], PURCHASES_SCHEMA)
+    found = rec_plan.evaluate_recommender(plans, favorites, purchases, "2024-01-05", k=1).first()
+    assert (found.users, found.pairs, found.popular_hits, found.popular_recall) == (2, 2, 0, 0.0)
+    found = rec_plan.evaluate_recommender(plans, favorites, purchases, "2024-01-05", k=2).first()
+    # Plan 3 was unknown before the cutoff; both known plans are recommended to user 7.
+    assert tuple(found) == (2, 2, 1, 1, 0.5, 0.5)
+    for nothing in ("2023-01-01", "2026-01-01"):
+        assert tuple(rec_plan.evaluate_recommender(plans, favorites, purchases, nothing).first()) == (0, 0, 0, 0, None, None)
+
+
 def test_recommend_unpurchased_law(spark):
     plans, favorites, purchases = _tables(spark, "sf0.001")
     recs = rec_plan.recommend_unpurchased(plans, favorites, purchases)
