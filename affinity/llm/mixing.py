@@ -126,7 +126,7 @@ def copies(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = 3,
         up = rest.withColumn("part", F.floor(F.col("part") / 1000).cast(rows.schema["part"].dataType))
         rows = materialize(up.groupBy(*keys).applyInPandas(settle, up.schema), "rounded")
         done, rest = done.union(rows.where(~open_ones)), rows.where(open_ones)
-    # One document per source is still open: chance decides, by its fraction.
-    lot = F.pmod(F.xxhash64("draw", F.lit(seed + 1)), F.lit(1 << 30)) / float(1 << 30)
-    last = rest.withColumn("copies", F.col("copies") + (lot < F.col("fraction")).cast("int"))
+    # One document per source is still open. Its fraction already is the outcome of chance; the nearer
+    # whole number keeps the source closest to its target.
+    last = rest.withColumn("copies", F.col("copies") + (F.col("fraction") >= 0.5).cast("int"))
     return done.union(last).select("row_key", "size", "source_size", "target", "copies")
