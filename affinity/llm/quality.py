@@ -3,9 +3,11 @@
 A text becomes a vector of term weights, and latent semantic analysis reduces
 it to a few dimensions. Terms are runs of three bytes, hashed into a fixed
 number of buckets: they describe the writing (words, markup, symbols, capitals)
-in every language. One more term counts words that repeat the word before
-them. The labelled vectors are few and bounded, so every task holds them all
-and computes exact cosines in blocks: no index, no missed neighbour.
+in every language. One more term is the share of words that repeat the word
+before them; it stands beside all other terms together, since a text that is
+stuck on a word differs from a good one in little else. The labelled vectors
+are few and bounded, so every task holds them all and computes exact cosines in
+blocks: no index, no missed neighbour.
 """
 
 from __future__ import annotations
@@ -27,14 +29,14 @@ BLOCK = 256
 
 
 def term_counts(data: bytes) -> np.ndarray:
-    """Counts of the text's terms: hashed runs of three bytes, then repeated words."""
+    """Counts of the text's hashed runs of three bytes, then the share of repeated words."""
     counts = np.zeros(BUCKETS + 1, np.float32)
     if len(data) >= 3:
         a = np.frombuffer(data, np.uint8).astype(np.uint32)
         code = (a[:-2] << 16 | a[1:-1] << 8 | a[2:]) * np.uint32(2654435761)
         counts[:BUCKETS] = np.bincount(code >> np.uint32(21), minlength=BUCKETS)
     words = data.split()
-    counts[BUCKETS] = sum(map(operator.eq, words, words[1:]))
+    counts[BUCKETS] = sum(map(operator.eq, words, words[1:])) / max(1, len(words) - 1)
     return counts
 
 
@@ -49,8 +51,7 @@ class QualityVotes:
     neighbours: int
 
     def embed(self, counts: np.ndarray) -> np.ndarray:
-        x = np.log1p(counts) * self.weights
-        return _unit(_unit(x) @ self.directions)
+        return _unit(_weighted(counts, self.weights) @ self.directions)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """The neighbours' labels, averaged by similarity; texts like no labelled one get the overall mean."""
@@ -69,6 +70,11 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
+def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Unit vectors of weighted terms; the share of repeated words weighs as much as all other terms at most."""
+    return _unit(np.hstack((_unit(np.log1p(counts[:, :BUCKETS]) * weights), counts[:, BUCKETS:])))
+
+
 def fit_votes(
     docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = 6000, dimensions: int = 64, neighbours: int = 15
 ) -> QualityVotes:
@@ -83,10 +89,10 @@ def fit_votes(
     rows.sort(key=lambda r: (r["_key"], r.label, bytes(r.terms)))
     if not rows:
         empty = np.zeros((0, 0), np.float32)
-        return QualityVotes(np.zeros(BUCKETS + 1, np.float32), empty, empty, np.zeros(0), neighbours)
+        return QualityVotes(np.zeros(BUCKETS, np.float32), empty, empty, np.zeros(0), neighbours)
     counts = np.stack([np.frombuffer(r.terms, np.float32) for r in rows])
-    weights = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.1
-    x = _unit(np.log1p(counts) * weights)
+    weights = np.log((1 + len(rows)) / (1 + (counts[:, :BUCKETS] > 0).sum(axis=0))).astype(np.float32) + 0.1
+    x = _weighted(counts, weights)
     # Truncated singular value decomposition by subspace iteration.
     basis = np.random.default_rng(7).standard_normal((x.shape[1], min(dimensions, len(rows)) + 8)).astype(np.float32)
     for _ in range(6):
