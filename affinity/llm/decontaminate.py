@@ -10,7 +10,8 @@ whole batches of passages these maxima are summed first; a passage whose
 sums all stay below the threshold can match nothing and is done. The rest run
 the block-max WAND search: it walks the posting lists together and skips
 every item and block whose maxima cannot reach the threshold. What it retrieves
-is verified: a passage must hold both the item's question and its answer.
+is verified by its five-word runs: a passage must hold both the item's question
+and its answer or, where an item is one text, enough of that text as a whole.
 """
 
 from __future__ import annotations
@@ -144,18 +145,18 @@ class ItemIndex:
                 if found := self.search(part.tolist(), threshold):
                     yield n, int(start) * step, min(len(words), (int(start) + 2) * step), found
 
-    def verify(self, words: list[str], item: int) -> tuple[float, float]:
-        """Shares of the question's and of the answer's shingles that these words hold; 1 for an empty part."""
+    def verify(self, words: list[str], item: int) -> tuple[float, float, float]:
+        """Shares of the whole item's, the question's and the answer's shingles that these words hold; 1 for an empty part."""
         have = shingles(words)
         shares = []
-        for part in (self.questions[item], self.answers[item]):
+        for part in (self.questions[item] + self.answers[item], self.questions[item], self.answers[item]):
             need = shingles(part)
             if 0 < len(part) < SHINGLE:
                 hit = any(words[i : i + len(part)] == part for i in range(len(words) - len(part) + 1))
                 shares.append(float(hit))
             else:
                 shares.append(len(need & have) / len(need) if need else 1.0)
-        return shares[0], shares[1]
+        return shares[0], shares[1], shares[2]
 
 
 def split_item(words: list[str]) -> tuple[list[str], list[str]]:
@@ -172,7 +173,9 @@ def find_leaks(
     ``docs`` has (doc_id, text), ``items`` (item_id, text) or (item_id, question,
     answer). An item is in a text if a passage scores at least ``threshold`` and
     holds at least ``overlap`` of the question's and of the answer's five-word
-    shingles; the best passage is reported. Letter case and punctuation do not
+    shingles; the best passage is reported. Where the items are one text, their
+    last quarter is only taken for the answer, so a passage with ``overlap`` of
+    the whole item's shingles is enough, whichever part a changed word is in. Letter case and punctuation do not
     matter. NULL and blank texts and items match nothing.
 
     The index is sent to every task. Items of more than ``index_bytes`` of
@@ -204,8 +207,8 @@ def find_leaks(
                     words = words_of(text)
                     for _, start, end, found in index.candidates([words], threshold):
                         for item, score in found:
-                            shares = index.verify(words[start:end], item)
-                            if min(shares) >= overlap:
+                            whole, *shares = index.verify(words[start:end], item)
+                            if min(shares) >= overlap or (not has_parts and whole >= overlap):
                                 at = (n, item)
                                 best[at] = max(best.get(at, (0,)), (score, *shares))
                 yield pd.DataFrame(

@@ -1,4 +1,4 @@
-"""The index of benchmark items finds the same whatever the size of its blocks."""
+"""Search of the index of benchmark items, and what counts as a copy of one."""
 
 import random
 
@@ -24,3 +24,14 @@ def test_search_equals_scoring_every_item(monkeypatch, maxima):
         found = dict(index.search(terms, 0.6))
         assert all(i in found for i, s in enumerate(scores) if s > 0.6 + 1e-4)
         assert all(scores[i] == pytest.approx(s) and s >= 0.6 for i, s in found.items())
+
+
+def test_copies_with_one_changed_word_are_found(spark):
+    item = [f"w{i}" for i in range(30)]
+    copies = [item[:i] + ["changed"] + item[i + 1 :] for i in range(30)]
+    apart = item[:23] + ["answer"] + item[23:]
+    texts = [" ".join(["before", *words, "after"]) for words in [*copies, apart, item[:23]]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    found = {r.doc_id for r in decontaminate.find_leaks(docs, items).collect()}
+    assert found == set(range(31))  # all but the text that ends before the answer
