@@ -102,9 +102,9 @@ def candidates(text: str) -> list[tuple[int, int]]:
     for m in _WORDED_EMAIL.finditer(text) if "@" in text or " at" in text or "at]" in text or "at)" in text else ():
         found.append(m.span())
     for m in _NUMBER.finditer(text):
-        if text[m.end() : m.end() + 1].isalnum():
-            continue
         cuts = [m.start(), *(i for i in range(m.start(), m.end()) if text[i] == " "), m.end()]
+        if text[m.end() : m.end() + 1].isalnum():
+            cuts.pop()  # the last digits belong to a word, as in "2nd"
         for i, a in enumerate(cuts[:-1]):
             a += text[a] == " "
             for b in cuts[i + 1 :]:
