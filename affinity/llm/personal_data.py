@@ -40,6 +40,7 @@ _WORDED_EMAIL = re.compile(
     r"[A-Za-z0-9-]{1,30}(?:\x20?(?:\.|[\[(]\x20?dot\x20?[\])]|\x20dot\x20)\x20?[A-Za-z0-9-]{1,30}){1,4}",
     re.IGNORECASE | re.ASCII,
 )
+_AT = ("@", " at ", "at]", "at ]", "at)", "at )")  # every written-out email holds one, in some letter case
 _NUMBER = re.compile(r"(?<![0-9A-Za-z_.+(-])[(+]{0,2}[0-9](?:[\x20().-]{0,3}[0-9]){6,}+")
 _CUE = {
     "email": re.compile(r"(?:e-?mail|contact|write to|mailto)\W*\Z", re.IGNORECASE),
@@ -99,8 +100,9 @@ def candidates(text: str) -> list[tuple[int, int]]:
     dynamic program chooses the boundaries.
     """
     found = []
-    for m in _WORDED_EMAIL.finditer(text) if "@" in text or " at" in text or "at]" in text or "at)" in text else ():
-        found.append(m.span())
+    lower = text.lower()
+    if any(at in lower for at in _AT):
+        found += [m.span() for m in _WORDED_EMAIL.finditer(text)]
     for m in _NUMBER.finditer(text):
         cuts = [m.start(), *(i for i in range(m.start(), m.end()) if text[i] == " "), m.end()]
         if text[m.end() : m.end() + 1].isalnum():

@@ -15,3 +15,9 @@ def weights(spark):
 def test_phone_before_a_word_that_starts_with_digits(weights, text):
     found = personal_data.model_spans(text, weights)
     assert [(s[0], s[4]) for s in found] == [("phone", "974-555-3436")]
+
+
+@pytest.mark.parametrize("email", ["bob [AT] example [DOT] com", "BOB AT EXAMPLE DOT COM", "bob (At) example.com", "bob [at ] example [dot ] com"])
+def test_written_out_email_in_any_letter_case(weights, email):
+    found = personal_data.model_spans(email, weights)
+    assert [(s[0], s[4]) for s in found] == [("email", email)]
