@@ -6,6 +6,10 @@ counters are not. Each candidate string (a run of key characters) is read once
 with a sliding window for each character class it may be drawn from. Adding
 the next character and removing the oldest changes two counts, so the
 window's Shannon entropy is kept up to date at constant cost per character.
+
+Over a short window ordinary words spread their letters as evenly as keys do,
+but most of their letter pairs are the few that languages use often. Windows
+made of such pairs count as words, whatever the string around them holds.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import pandas as pd
 from pyspark.sql import Column
@@ -29,16 +34,29 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 
 # Well-known harmless strings of high entropy: identifiers in 8-4-4-4-12 form, digests
-# that are named as such, alphabets written out, and path-like or dashed words.
+# that are named as such, alphabets written out, and numbers, dates and names like IMG_2024.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"(sha1|sha256|sha384|sha512|md5)[-_=].*",
     r".*(abcdefghijklm|ABCDEFGHIJKLM|0123456789).*",
-    r"[A-Za-z]?[a-z]*([-_/+=][A-Za-z]?[a-z]*)*",
+    r"([A-Za-z]{0,4}|[A-Za-z]{1,12}[-_/])[-_/+=0-9]+",
+)
+
+# The 200 commonest letter pairs of English, German, Spanish, French and Italian, about 94% of
+# the pairs in their words and 30% of all pairs: a first letter, then those that follow it.
+_FOLLOWERS = (
+    "abcdfghilmnprstuvz baeilru caehiotu daeioru eacdegilmnqrstuv fafiort gaeikloru haeilortuw "
+    "iacdefglmnorstvz jao ke laeilostuy mabeimopu nacdegiostuz obcdfilmnprstuv paeiloru qu "
+    "rabcdehiklmnorstu saceiopstu taehiorstuwz uacdefimnrstv vaeio waio yo zau"
+)
+_SEPARATORS = "+/_-="
+_WORD_PAIRS = frozenset(
+    pair for group in _FOLLOWERS.split() for b in group[1:] for pair in (group[0] + b, group[0].upper() + b, (group[0] + b).upper())
 )
+_WORD_SHARE = 0.6
 
 
 @dataclass(frozen=True)
@@ -53,20 +71,32 @@ class CharacterClass:
 
 _DIGITS = "0123456789"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
+# Each least entropy is one that at least 99.5% of the random windows of the alphabet reach.
 CLASSES = (
-    CharacterClass("hex", _DIGITS + "abcdefABCDEF", 32, 3.3),
-    CharacterClass("base32", _LOWER.upper() + "234567", 24, 3.8),
-    CharacterClass("base64", _DIGITS + _LOWER + _LOWER.upper() + "+/_-=", 24, 4.0),
+    CharacterClass("hex", _DIGITS + "abcdefABCDEF", 16, 2.5),
+    CharacterClass("base32", _LOWER.upper() + "234567", 16, 2.9),
+    CharacterClass("lower", _LOWER + _DIGITS, 16, 2.8),
+    CharacterClass("base64", _DIGITS + _LOWER + _LOWER.upper() + _SEPARATORS, 16, 3.1),
 )
 
 
+def word_pairs(text: str) -> list[int]:
+    """How many pairs of neighbours up to each character are common in words or hold a separator."""
+    return list(accumulate((a + b in _WORD_PAIRS or a in _SEPARATORS or b in _SEPARATORS for a, b in pairwise(text)), initial=0))
+
+
 def dense_stretches(text: str, of: CharacterClass) -> list[tuple[int, int]]:
-    """Merged ranges of ``text`` whose windows hold only ``of.characters`` and reach its entropy."""
+    """Merged ranges of ``text`` whose windows hold only ``of.characters`` and reach its entropy.
+
+    Windows of words and windows of digits alone do not count.
+    """
     width, alphabet = of.window, frozenset(of.characters)
     cost = [0.0] + [c * math.log2(c) for c in range(1, width + 1)]
     counts: dict[str, int] = {}
     total = run = 0  # total: sum of c log2 c over the counts; entropy = log2(width) - total / width
     most = (math.log2(width) - of.least_bits) * width + 1e-9
+    pairs = word_pairs(text)
+    wordy = _WORD_SHARE * (width - 1)
     found: list[tuple[int, int]] = []
     for i, ch in enumerate(text):
         if ch not in alphabet:
@@ -84,6 +114,8 @@ def dense_stretches(text: str, of: CharacterClass) -> list[tuple[int, int]]:
         counts[ch] = c + 1
         if run == width and total <= most:
             start = i + 1 - width
+            if pairs[i] - pairs[start] >= wordy or text[start : i + 1].isdigit():
+                continue
             if found and start <= found[-1][1]:
                 found[-1] = (found[-1][0], i + 1)
             else:
@@ -104,7 +136,7 @@ def entropy_spans(text: str, classes: tuple[CharacterClass, ...], allowed: re.Pa
     """Candidate strings with a stretch of high entropy in some class, less those on the allow-list."""
     found = []
     for m in _CANDIDATE.finditer(text):
-        if not any(ch.isdigit() for ch in m[0]) or allowed.fullmatch(m[0]):
+        if allowed.fullmatch(m[0]):
             continue
         if any(dense_stretches(m[0], c) for c in classes):
             found.append(("entropy", m.start(), m.end(), False, m[0]))
