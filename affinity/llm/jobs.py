@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import decontaminate, mixing, nearest, personal_data, quality, secrets, sharding, simhash, spans, toxicity, warc
+from affinity.llm import (
+    decontaminate, language, mixing, nearest, personal_data, quality, secrets, sharding, simhash, spans, toxicity, vector_codes, vectors, warc, whitening,
+)
 from affinity.session import materialize, new_run_folder
 
 GOOD_SCORE = 0.3
@@ -109,3 +111,36 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings").select("vec_id", nearest.whole_vector("embedding").alias("vector"))
     found = nearest.top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
     return found.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from documents that are not held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    languages = language.learn_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language("text", languages, spark).alias("found"))
+    return found.select("doc_id", "held_out", F.coalesce("found.lang", F.lit("und")).alias("lang_pred"), "found.score", "found.certain")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings as codes of four bytes, with the error of each and of all that share its label."""
+    rows = _table(spark, folder, "embeddings").where(vectors.is_finite(F.col("embedding")))
+    codes, books = vector_codes.compress(rows.select("vec_id", "label", vectors.whole(F.col("embedding"), 1024).alias("vector")))
+    codes = materialize(codes, "codes")
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings along their eight leading principal components, in standard deviations."""
+    rows = _table(spark, folder, "embeddings").where(vectors.is_finite(F.col("embedding")))
+    model, rows = whitening.fit_whitening(rows.select("vec_id", vectors.whole(F.col("embedding"), 1024, shift=100_000).alias("vector")))
+    error = whitening.identity_error(rows, model)
+    placed = rows.select("vec_id", whitening.whitened("vector", model, spark).alias("found"))
+    shares = F.array(*[F.lit(float(v / model.trace)) for v in model.variances]).cast("array<double>")
+    return placed.select("vec_id", "found.deviation", F.posexplode("found.places").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+        shares[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"),
+    )

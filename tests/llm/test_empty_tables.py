@@ -8,6 +8,7 @@ from tests.support import data_dir
 JOBS = [
     jobs.page_archives, jobs.benchmark_leaks, jobs.personal_data_report, jobs.quality_scores, jobs.source_mix, jobs.toxic_documents,
     jobs.near_duplicate_documents, jobs.document_shards, jobs.nearest_vectors, jobs.secrets_report,
+    jobs.document_languages, jobs.compressed_vectors, jobs.whitened_vectors,
 ]
 
 
