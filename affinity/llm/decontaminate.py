@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import repeat
 
@@ -27,6 +27,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+from affinity.session import materialize
 
 BLOCK = 4  # items; more where the table of block maxima would grow too large
 MAXIMA = 16 << 20
@@ -44,6 +47,21 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))} if words else set()
 
 
+@dataclass(frozen=True)
+class ItemCounts:
+    """What term weights depend on: the number of items, their mean and largest length, and how many hold each word."""
+
+    items: int
+    mean: float
+    longest: int
+    spread: dict[str, int]
+
+
+def count_items(texts: list[list[str]]) -> ItemCounts:
+    lengths = [*map(len, texts)]
+    return ItemCounts(len(texts), sum(lengths) / max(1, len(texts)), max([1, *lengths]), Counter(w for t in texts for w in set(t)))
+
+
 @dataclass
 class ItemIndex:
     """Postings (item, weight) by term, in the order of items, with each block's largest weight."""
@@ -51,6 +69,7 @@ class ItemIndex:
     ids: list[int]
     questions: list[list[str]]
     answers: list[list[str]]
+    counts: ItemCounts | None = None  # of all items, where the index holds only some
     k1: float = 1.2
     b: float = 0.75
     terms: dict[str, int] = field(default_factory=dict)
@@ -60,14 +79,13 @@ class ItemIndex:
     def __post_init__(self) -> None:
         texts = [q + a for q, a in zip(self.questions, self.answers)]
         counts = [Counter(t) for t in texts]
-        spread = Counter(w for c in counts for w in c)
-        mean = sum(map(len, texts)) / max(1, len(texts))
-        self.longest = max([1, *map(len, texts)])
-        self.terms = {w: i for i, w in enumerate(sorted(spread))}
+        every = self.counts or count_items(texts)
+        self.longest = every.longest
+        self.terms = {w: i for i, w in enumerate(sorted({w for c in counts for w in c}))}
         self.postings = [([], []) for _ in self.terms]
-        idf = {w: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in spread.items()}
+        idf = {w: math.log(1 + (every.items - every.spread[w] + 0.5) / (every.spread[w] + 0.5)) for w in self.terms}
         for item, c in enumerate(counts):
-            length = self.k1 * (1 - self.b + self.b * len(texts[item]) / max(mean, 1e-9))
+            length = self.k1 * (1 - self.b + self.b * len(texts[item]) / max(every.mean, 1e-9))
             weights = {w: idf[w] * n * (self.k1 + 1) / (n + length) for w, n in c.items()}
             whole = sum(weights.values())
             for w, x in weights.items():
@@ -165,6 +183,20 @@ def split_item(words: list[str]) -> tuple[list[str], list[str]]:
     return (words[:cut], words[cut:]) if cut > 0 else ([], words)
 
 
+def _spread_of_words(items: DataFrame, columns: list[str]) -> Callable[[set[str]], ItemCounts]:
+    """Counts over all items, to be looked up for the words of some."""
+    split = pandas_udf(lambda texts: texts.map(words_of), "array<string>")
+    words = materialize(items.select(split(F.concat_ws(" ", *columns)).alias("words")).where("size(words) > 0"), "items")
+    held = materialize(words.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count(), "words")
+    total, mean, longest = words.agg(F.count("*"), F.avg(F.size("words")), F.max(F.size("words"))).first()
+
+    def look_up(some: set[str]) -> ItemCounts:
+        asked = items.sparkSession.createDataFrame([(w,) for w in sorted(some)], "word string")
+        return ItemCounts(total, mean or 0.0, longest or 1, dict(map(tuple, held.join(asked, "word").collect())))
+
+    return look_up
+
+
 def find_leaks(
     docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.8, index_bytes: int = 8 << 20
 ) -> DataFrame:
@@ -179,7 +211,8 @@ def find_leaks(
     matter. NULL and blank texts and items match nothing.
 
     The index is sent to every task. Items of more than ``index_bytes`` of
-    text are split by hash into as many indexes, searched one after another.
+    text are split by hash into as many indexes, searched one after another. The
+    weights are those of one index over all items, so the scores are the same.
     """
     has_parts = "answer" in items.columns
     columns = ["question", "answer"] if has_parts else ["text"]
@@ -188,6 +221,7 @@ def find_leaks(
     pieces = -(-size // index_bytes)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     out = None
+    spread = _spread_of_words(items, columns) if pieces > 1 else None
     for piece in range(max(1, pieces)):
         rows = items.where(F.pmod(F.xxhash64(*columns), F.lit(max(1, pieces))) == piece).collect()
         parts = {}
@@ -196,7 +230,8 @@ def find_leaks(
             if q or a:
                 parts[len(parts)] = (r.item_id, q, a)
         ids, questions, answers = (list(x) for x in zip(*parts.values())) if parts else ([], [], [])
-        shared = docs.sparkSession.sparkContext.broadcast(ItemIndex(ids, questions, answers))
+        counts = spread({w for t in (*questions, *answers) for w in t}) if spread else None
+        shared = docs.sparkSession.sparkContext.broadcast(ItemIndex(ids, questions, answers, counts))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             index = shared.value

@@ -108,8 +108,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors with the highest inner product, for every vector whose id is divisible by 20."""
-    vectors = _table(spark, folder, "embeddings").select("vec_id", nearest.whole_vector("embedding").alias("vector"))
-    found = nearest.top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
+    rows = _table(spark, folder, "embeddings").where(vectors.is_finite(F.col("embedding")))
+    found = nearest.top_k(rows.select("vec_id", vectors.whole(F.col("embedding"), 64).alias("vector")), F.col("vec_id") % 20 == 0, k=20)
     return found.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 

@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,7 @@ from affinity.llm.spans import SPAN_TYPE, ordered, uncovered
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_ENTITY = 80
+MAX_GROUPS = 6  # of digits, parted by blanks, in a number
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -37,7 +40,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Looser forms: what a segment must look like for the field to consider it.
 _WORDED_EMAIL = re.compile(
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,40}\x20?(?:@|[\[(]\x20?at\x20?[\])]|\x20at\x20)\x20?"
-    r"[A-Za-z0-9-]{1,30}(?:\x20?(?:\.|[\[(]\x20?dot\x20?[\])]|\x20dot\x20)\x20?[A-Za-z0-9-]{1,30}){1,4}",
+    r"[A-Za-z0-9-]{1,30}(?:(?:\.|\x20?[\[(]\x20?dot\x20?[\])]\x20?|\x20dot\x20)[A-Za-z0-9-]{1,30}){1,4}",
     re.IGNORECASE | re.ASCII,
 )
 _AT = ("@", " at ", "at]", "at ]", "at)", "at )")  # every written-out email holds one, in some letter case
@@ -48,7 +51,8 @@ _CUE = {
     "card": re.compile(r"(?:card|visa|mastercard|credit|pay)\W*\Z", re.IGNORECASE),
     "phone": re.compile(r"(?:phone|tel|call|mobile|fax)\W*\Z", re.IGNORECASE),
 }
-_FEATURES = 15
+_PLAIN = re.compile(r"\x20at\x20[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+\Z", re.IGNORECASE)  # as in "look at example.com"
+_FEATURES = 17
 
 
 def passes_luhn(digits: str) -> bool:
@@ -96,8 +100,8 @@ def base_spans(text: str) -> list[tuple]:
 def candidates(text: str) -> list[tuple[int, int]]:
     """Segments (start, end) of at most ``MAX_ENTITY`` characters that could be an entity.
 
-    A number is offered whole and at each way to cut it at blanks, so the
-    dynamic program chooses the boundaries.
+    A number is offered at each way to cut it at blanks into at most
+    ``MAX_GROUPS`` groups, so the dynamic program chooses the boundaries.
     """
     found = []
     lower = text.lower()
@@ -107,12 +111,11 @@ def candidates(text: str) -> list[tuple[int, int]]:
         cuts = [m.start(), *(i for i in range(m.start(), m.end()) if text[i] == " "), m.end()]
         if text[m.end() : m.end() + 1].isalnum():
             cuts.pop()  # the last digits belong to a word, as in "2nd"
+        digits = [0, *accumulate("0" <= c <= "9" for c in m[0])]
         for i, a in enumerate(cuts[:-1]):
             a += text[a] == " "
-            for b in cuts[i + 1 :]:
-                if b - a > MAX_ENTITY:
-                    break
-                if 7 <= len(_digits(text[a:b])) <= 19:
+            for b in cuts[i + 1 : i + 1 + MAX_GROUPS]:
+                if 7 <= digits[b - m.start()] - digits[a - m.start()] <= 19:
                     found.append((a, b))
     return sorted({s for s in found if s[1] - s[0] <= MAX_ENTITY})
 
@@ -142,6 +145,8 @@ def features(text: str, start: int, end: int) -> np.ndarray:
             len(groups) > 1 and all(g == 4 for g in groups),
             *(bool(_CUE[k].search(before)) for k in ("card", "phone")),
             len(groups) == 1 and not letters,
+            letters and bool(_PLAIN.search(span)),
+            letters and bool(_CUE["email"].search(before)),
         ],
         dtype=float,
     )
@@ -171,7 +176,7 @@ def decode(spans: list[tuple[int, int]], scores: np.ndarray) -> list[tuple[str,
     best, back = [0.0], []
     for i in order:
         kind = int(scores[i].argmax())
-        before = int(np.searchsorted(ends, spans[i][0], side="right"))
+        before = bisect_right(ends, spans[i][0])
         gain = best[min(before, len(best) - 1)] + scores[i, kind]
         take = gain > best[-1]
         back.append((take, i, kind, before))
@@ -194,7 +199,7 @@ def _marginals(spans: list[tuple[int, int]], scores: np.ndarray) -> np.ndarray:
     ahead = [1.0]  # ahead[k]: all segmentations that use the first k segments by end
     befores = []
     for i in order:
-        before = int(np.searchsorted(ends, spans[i][0], side="right"))
+        before = bisect_right(ends, spans[i][0])
         befores.append(before)
         ahead.append(ahead[-1] + ahead[before] * weight[i].sum())
     back = [0.0] * n + [1.0]  # back[k]: d ahead[n] / d ahead[k]
@@ -226,8 +231,8 @@ def learn_weights(texts: list[str], rounds: int = 60, rate: float = 0.5, penalty
     """Weights (features by kinds) that make the examples' segmentations likeliest.
 
     Examples are the base spans of ``texts``, as found and rewritten, each in
-    its own surroundings; numbers that no pattern accepts are examples of text
-    that is no entity. Plain gradient ascent on the conditional likelihood.
+    its own surroundings; numbers that no pattern accepts, and hosts that are only
+    spoken of ("look at example.com"), are examples of text that is no entity. Plain gradient ascent on the conditional likelihood.
     """
     cases: dict[tuple, int] = {}
     kept = []
@@ -253,6 +258,14 @@ def learn_weights(texts: list[str], rounds: int = 60, rate: float = 0.5, penalty
             for k in {0, 1, 2, 3}:
                 new = _rewritten(kind, value, k + n)
                 add(f"{left} {new} {right}", {(kind, len(left) + 1, len(left) + 1 + len(new))})
+            if kind == "email":
+                user, _, host = value.partition("@")
+                add(f"{left} email {user} at {host} {right}", {(kind, len(left) + 7, len(left) + 11 + len(user) + len(host))})
+                for word in re.findall(r"[A-Za-z]+", left)[-2:]:
+                    add(f"{left} {word} at {host} {right}", set())
+        for m in _WORDED_EMAIL.finditer(text):
+            if not any(s[1] < m.end() and m.start() < s[2] for s in base):
+                add(text[max(0, m.start() - 40) : m.end() + 40], set())
         for m in _NUMBER.finditer(text):
             if not any(s[1] < m.end() and m.start() < s[2] for s in base):
                 add(text[max(0, m.start() - 40) : m.end() + 40], set())

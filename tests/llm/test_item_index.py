@@ -5,6 +5,7 @@ import random
 import pytest
 
 from affinity.llm import decontaminate
+from tests.support import data_dir
 
 
 @pytest.mark.parametrize("maxima", [1, 5_000, 1 << 24])
@@ -35,3 +36,11 @@ def test_copies_with_one_changed_word_are_found(spark):
     items = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
     found = {r.doc_id for r in decontaminate.find_leaks(docs, items).collect()}
     assert found == set(range(31))  # all but the text that ends before the answer
+
+
+def test_scores_do_not_depend_on_the_number_of_indexes(spark):
+    folder = data_dir("sf0.01")
+    docs, items = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "benchmark"))
+    one, many = ({(r.doc_id, r.item_id): r[2:] for r in decontaminate.find_leaks(docs, items, index_bytes=b).collect()} for b in (8 << 20, 9_000))
+    assert one and one.keys() == many.keys()
+    assert all(many[k] == pytest.approx(one[k], abs=1e-9) for k in one)
