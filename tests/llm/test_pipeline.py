@@ -1,6 +1,9 @@
 """The pipeline's stages: what each keeps, and its columns."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from affinity.llm import jobs
@@ -34,3 +37,25 @@ def test_empty_documents(spark, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_stages_keep_columns_with_any_name(spark, tmp_path):
+    """Extra columns have the names that stages use themselves; two folders hold files of the same name."""
+    folder = data_dir("sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    extra = ["copies", "item", "size", "_row", "row", "doc", "component_id", "draw", "score", "_part", "_metadata"]
+    marked = docs.withColumns({c: F.concat(F.lit(f"{c}:"), "doc_id") for c in extra}).coalesce(1)
+    marked.where("doc_id % 2 = 0").write.parquet(f"{tmp_path}/made/a")
+    marked.where("doc_id % 2 = 1").write.parquet(f"{tmp_path}/made/b")
+    for side in "ab":
+        (written,) = (tmp_path / "made" / side).glob("part-*")
+        (tmp_path / "in" / side).mkdir(parents=True)
+        (tmp_path / "in" / side / "part.parquet").write_bytes(written.read_bytes())
+    both = spark.read.parquet(f"{tmp_path}/in/a", f"{tmp_path}/in/b")
+    for name, stage in corpus_pipeline.STAGES:
+        plain = stage(spark, docs, folder).groupBy("doc_id").count()
+        found = stage(spark, both, folder)
+        assert set(both.columns) <= set(found.columns), name
+        rows = found.collect()
+        assert all(r[c] == f"{c}:{r.doc_id}" for r in rows for c in extra), name
+        assert Counter(r.doc_id for r in rows) == Counter({r.doc_id: r["count"] for r in plain.collect()}), name
