@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from .functions.rates import rounded_rate as rounded_rate_fn
 from .functions.text import category_or_zero
 from .operators import conversion as conv
+from .operators import demand
 from .operators import interactions as inter
 from .operators import lines as text_ops
 from .operators import predict as pred_ops
@@ -28,7 +30,7 @@ from .plans import prediction as pred_plan
 from .plans import recommendation as rec_plan
 from .plans import ingest as ingest_plan
 from .plans import sql_access as sql_plan
-from .session import new_run_folder, tune_for_jobs
+from .session import materialize, new_run_folder, tune_for_jobs
 from .sources.documents import DocumentStore, profile_collections
 from .sources.jdbc import write_jdbc
 from .sources.tables import SHOP_TABLES, read_table, register_parquet_tables, row_counts, save_table
@@ -176,6 +178,22 @@ def similar_plans(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return shopping.similar_plans(*_tables(spark, data_dir, "plans", "favorites"), k=k)
 
 
+def purchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the share of favorited plans still not bought after each number of days."""
+    return demand.purchase_survival(*_tables(spark, data_dir, "plans", "favorites", "purchases"))
+
+
+def activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which one account favorites unusually much."""
+    return demand.activity_bursts(*_tables(spark, data_dir, "favorites"))
+
+
+def audience_size(spark: SparkSession, data_dir: str, first_day: date = date(2025, 7, 1), last_day: date = date(2025, 9, 30)) -> DataFrame:
+    """Distinct users who favorited each plan in a range of days, from stored daily summaries."""
+    (favorites,) = _tables(spark, data_dir, "favorites")
+    return demand.audience_size(materialize(demand.daily_audiences(favorites), "audiences"), first_day, last_day)
+
+
 def rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed user rates per category pair, with the number of user rate rows."""
     return _frames(spark, data_dir).matrix

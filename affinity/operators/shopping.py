@@ -14,7 +14,7 @@ _MINUTE = 60_000_000
 _DAY = 1440 * _MINUTE
 
 
-def _micros(ts: Column) -> Column:
+def microseconds(ts: Column) -> Column:
     """Microseconds since 1970 of a time without zone, whatever the session's time zone."""
     minutes = F.unix_date(F.to_date(ts)).cast("long") * 1440 + F.hour(ts) * 60 + F.minute(ts)
     return minutes * _MINUTE + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
@@ -33,9 +33,9 @@ def purchase_delays(plans: DataFrame, favorites: DataFrame, purchases: DataFrame
     orders = orders.groupBy("order_id").agg(*[F.first(c).alias(c) for c in ("user_id", "plan_id", "ts", "category_id")])
     none = F.lit(None)
     events = (
-        fans.select("user_id", "plan_id", _micros(F.col("ts")).alias("at"), none.cast("long").alias("order_id"), none.cast("int").alias("category_id"))
+        fans.select("user_id", "plan_id", microseconds(F.col("ts")).alias("at"), none.cast("long").alias("order_id"), none.cast("int").alias("category_id"))
         .distinct()
-        .union(orders.select("user_id", "plan_id", _micros(F.col("ts")), "order_id", F.col("category_id").cast("int")))
+        .union(orders.select("user_id", "plan_id", microseconds(F.col("ts")), "order_id", F.col("category_id").cast("int")))
         .withColumn("day", F.floor(F.col("at") / _DAY))
         .withColumn("favorite_at", F.when(F.col("order_id").isNull(), F.col("at")))
     )

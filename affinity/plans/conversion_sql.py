@@ -236,3 +236,39 @@ common AS (
 SELECT *, row_number() OVER (PARTITION BY plan_id ORDER BY similarity DESC, similar_plan_id) AS rank
 FROM alike QUALIFY rank <= 5"""
 )
+
+PURCHASE_SURVIVAL_SQL = (
+    _with(_SCOPE, _SCOPED_BY_PLAN, _PARSED)
+    + """,
+wishes AS (
+  SELECT user_id, plan_id, any_value(category_id) AS category_id, min(ts) AS since
+  FROM scoped WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY user_id, plan_id
+), ended AS (
+  SELECT w.*, (SELECT min(p.ts) FROM parsed p WHERE p.user_id = w.user_id AND p.plan_id = w.plan_id AND p.ts > w.since) AS bought_at
+  FROM wishes w
+), lengths AS (
+  SELECT category_id, bought_at IS NOT NULL AS is_bought,
+         (epoch_us(coalesce(bought_at, (SELECT max(ts) FROM (SELECT ts FROM favorites UNION ALL SELECT ts FROM purchases)))) - epoch_us(since))
+           // 86400000000 AS day
+  FROM ended
+), days AS (
+  SELECT category_id, day, count(*) FILTER (is_bought) AS bought FROM lengths GROUP BY ALL HAVING bought > 0
+), risks AS (
+  SELECT d.category_id, d.day, d.bought, count(*) AS at_risk
+  FROM days d JOIN lengths l ON l.category_id IS NOT DISTINCT FROM d.category_id AND l.day >= d.day GROUP BY ALL
+)
+SELECT category_id, CAST(day AS INT) AS day, at_risk, bought,
+       product(1 - bought / at_risk) OVER (PARTITION BY category_id ORDER BY day) AS unbought
+FROM risks"""
+)
+
+ACTIVITY_BURSTS_SQL = """
+WITH events AS (
+  SELECT DISTINCT fav_id, user_id, plan_id, ts FROM favorites WHERE user_id IS NOT NULL AND ts IS NOT NULL
+), marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, fav_id) > INTERVAL 12 HOUR, true) AS starts FROM events
+), numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY ts, fav_id) AS burst FROM marked
+)
+SELECT user_id, min(ts) AS started, max(ts) AS ended, count(*) AS favorites, count(DISTINCT plan_id) AS plans
+FROM numbered GROUP BY user_id, burst HAVING count(*) >= 5"""

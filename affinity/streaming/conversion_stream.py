@@ -3,295 +3,161 @@
 Favorites and purchases arrive as two streams; the catalog is a static table.
 A purchase and an earlier favorite of the same user and plan form a pair
 whichever arrives first and however far apart they are, so every event must
-stay matchable. Spark's stateful operators cannot express that (a join with
-no time bound followed by an aggregation), so each micro-batch adds its own
-changes to tables under one folder:
-
-* the batch's scoped favorites and matchable purchases, equal ones as one row
-  with a count;
-* the conversions that the batch adds per user and category: its purchases
-  with all favorites, and its favorites with earlier purchases;
-* for the matrix, how many user rates of each cell have which conversion
-  count. A rate depends only on that count and on the total of favorites, so
-  this small table gives the whole matrix, whatever the number of users.
-
-What a batch writes depends on the batch, not on the history. Every ``fanout``
-batches their changes are merged into one part, every ``fanout`` such parts
-into a larger one, and so on, so a long history is read from few parts.
-Merged parts are split by a hash of the user, and a batch reads only the
-splits of the users it touches.
-
-Nothing is overwritten or deleted. A batch writes to a folder of its own and is
-published by one row at the end; a batch that runs again after a crash is
-published again, and the last one counts. Parts that were merged are not read
-any more.
+stay matchable. Spark's state store keeps the event times of each user and plan.
+A micro-batch of events is compared with them and yields only changes: how
+many favorites and conversions the batch adds. Spark's file sink appends
+these exactly once, and the counts are their sums.
+
+The matrix is a second stream over the changes. After each batch of them it
+publishes the whole matrix, since every rate depends on the total of favorites.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from ..functions.rates import rate_thousandths
-from ..functions.text import category_or_zero, parse_int_or_null
+from ..functions.text import parse_int_or_null
 from ..operators import conversion as conv
-
-# Tables of changes. Rows with equal keys add up in the last column.
-_CHANGES = {
-    "favorites": "user_id INT, plan_id BIGINT, ts TIMESTAMP_NTZ, n BIGINT",
-    "purchases": "user_id INT, plan_id BIGINT, ts TIMESTAMP_NTZ, purchase_category STRING, n BIGINT",
-    "conversion_counts": "user_id INT, purchase_category STRING, n BIGINT",
-    "favorite_counts": "user_id INT, favorite_category_id INT, n BIGINT",
-    "user_rates": "favorite_category_id INT, purchase_category STRING, conversions BIGINT, n BIGINT",
-    "favorite_total": "n BIGINT",
-}
-_FOR_MATRIX = ("favorite_counts", "user_rates", "favorite_total")
-_MATRIX = "favorite_category_id INT, purchase_category_id INT, total_rate DOUBLE"
-_PUBLISHED = "batch BIGINT, attempt STRING, published_at TIMESTAMP"
-
-
-def event_stream(favorites: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Favorites and purchases (streaming or not) in one shape with text ids."""
-    fav = favorites.select(
-        F.lit("favorite").alias("kind"),
-        F.col("user_id").cast("string").alias("user_text"),
-        F.col("plan_id").cast("string").alias("plan_text"),
-        F.lit(None).cast("string").alias("category"),
-        F.col("ts"),
+from ..operators.shopping import microseconds
+
+CHANGES = "user_id INT, plan_id BIGINT, favorite_category_id INT, favorites BIGINT, purchase_category STRING, conversions BIGINT"
+_Change = Row(*[c.split()[0] for c in CHANGES.split(", ")])
+_HISTORY = "favorites ARRAY<BIGINT>, purchases ARRAY<BIGINT>, categories ARRAY<STRING>"
+_STORE = "spark.sql.streaming.stateStore.providerClass"
+_MATRIX = "batch BIGINT, favorite_category_id INT, purchase_category_id INT, total_rate DOUBLE"
+
+
+def scoped_events(favorites: DataFrame, purchases: DataFrame, plans: DataFrame) -> DataFrame:
+    """Favorites and matchable purchases of in-scope plans in one shape, streaming or not."""
+    scope = conv.scope_products(plans).select("plan_id", "category_id")
+    liked = favorites.select("user_id", "plan_id", "ts").join(scope, "plan_id")
+    bought = purchases.select(
+        parse_int_or_null("user_id", "int").alias("user_id"), parse_int_or_null("plan_id", "bigint").alias("plan_id"),
+        "ts", F.col("category_id").alias("purchase_category"),
     )
-    pur = purchases.select(
-        F.lit("purchase").alias("kind"),
-        F.col("user_id").alias("user_text"),
-        F.col("plan_id").alias("plan_text"),
-        F.col("category_id").alias("category"),
-        F.col("ts"),
+    bought = bought.where("user_id IS NOT NULL AND ts IS NOT NULL").join(scope.select("plan_id"), "plan_id", "left_semi")
+    return liked.select(
+        "user_id", "plan_id", microseconds(F.col("ts")).alias("at"), F.lit(True).alias("liked"),
+        F.col("category_id").alias("favorite_category_id"), F.lit(None).cast("string").alias("purchase_category"),
+    ).unionByName(
+        bought.select(
+            "user_id", "plan_id", microseconds(F.col("ts")).alias("at"), F.lit(False).alias("liked"),
+            F.lit(None).cast("int").alias("favorite_category_id"), "purchase_category",
+        )
     )
-    return fav.unionByName(pur)
 
 
-def _summed(changes: DataFrame) -> DataFrame:
-    """One row per key with the sum of ``n``; keys that add up to nothing are gone."""
-    keys = [c for c in changes.columns if c != "n"]
-    return changes.groupBy(*keys).agg(F.sum("n").cast("long").alias("n")).where("n <> 0")
+class Matching(StatefulProcessor):
+    """What a batch's events of one user and plan add, given all events seen before."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._history = handle.getValueState("history", _HISTORY)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        past = self._history.get()
+        favorites, purchases, categories = map(list, past) if past else ([], [], [])
+        new_favorites, new_purchases, new_categories, liked_in, liked = [], [], [], None, 0
+        for event in rows:
+            if event.liked:
+                liked, liked_in = liked + 1, event.favorite_category_id
+                if event.at is not None:
+                    new_favorites.append(event.at)
+            else:
+                new_purchases.append(event.at)
+                new_categories.append(event.purchase_category)
+        new_favorites.sort()
+        gained: dict[str | None, int] = {}
+        for at, category in zip(purchases, categories):
+            gained[category] = gained.get(category, 0) + bisect_left(new_favorites, at)
+        favorites = sorted(favorites + new_favorites)
+        for at, category in zip(new_purchases, new_categories):
+            gained[category] = gained.get(category, 0) + bisect_left(favorites, at)
+        if key[0] is not None:  # events without a user never match
+            self._history.update((favorites, purchases + new_purchases, categories + new_categories))
+        if liked:
+            yield _Change(*key, liked_in, liked, None, 0)
+        for category, n in gained.items():
+            if n:
+                yield _Change(*key, None, 0, category, n)
+
+    def close(self) -> None:
+        pass
 
 
-def covering_parts(batches: int, fanout: int) -> list[tuple[int, int]]:
-    """The largest merged parts, as (level, last batch), that hold the first ``batches`` batches.
+def start_conversion_stream(
+    favorites: DataFrame, purchases: DataFrame, plans: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start appending the changes that arriving events make to ``folder``.
 
-    A part of level l holds ``fanout`` ** l batches and is written with the last of them.
+    ``favorites`` and ``purchases`` are streaming DataFrames of the event
+    tables' shapes; ``plans`` is the static catalog. ``conversion_counts`` gives
+    the counts as of the last finished batch. The state keeps the times of
+    all events, since a match has no time limit.
     """
-    parts, done, level = [], 0, 0
-    while fanout ** (level + 1) <= batches:
-        level += 1
-    for at in range(level, -1, -1):
-        while done + fanout**at <= batches:
-            done += fanout**at
-            parts.append((at, done - 1))
-    return parts
-
-
-class ConversionState:
-    """The tables of a conversion stream, under one folder."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        plans: DataFrame,
-        categories: Sequence[str] = conv.CORE_CATEGORIES,
-        with_matrix: bool = False,
-        buckets: int = 256,
-        fanout: int = 8,
-    ):
-        if fanout < 2:
-            raise ValueError(f"fanout must be 2 or more, not {fanout}")
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.scope = conv.scope_products(plans, categories).select("plan_id", "category_id")
-        self.with_matrix = with_matrix
-        self.buckets = buckets
-        self.fanout = fanout
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
-
-    def touched_buckets(self, users: DataFrame) -> list[int]:
-        """The buckets of ``users`` (user_id); at most ``buckets`` values reach the driver."""
-        return [r[0] for r in users.select(self._bucket().alias("b")).distinct().collect()]
-
-    def _path(self, attempt: str, name: str, level: int = 0) -> str:
-        return f"{self.folder}/{attempt}/{name}-{level}"
-
-    def _published(self) -> DataFrame:
-        """The published batches; none before the first one."""
-        try:
-            return self.spark.read.schema(_PUBLISHED).parquet(f"{self.folder}/published")
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], _PUBLISHED)
-
-    def parts_before(self, batch_id: int) -> list[tuple[int, str]]:
-        """(level, attempt) of the parts that hold all batches before ``batch_id``."""
-        parts = covering_parts(batch_id, self.fanout)
-        if not parts:
-            return []
-        rows = self._published().where(F.col("batch").isin([last for _, last in parts]))
-        attempts = {r.batch: r.attempt for r in rows.orderBy("published_at").collect()}
-        if missing := [last for _, last in parts if last not in attempts]:
-            raise ValueError(f"{self.folder} lacks batch {missing[0]}: it does not belong to this checkpoint")
-        return [(level, attempts[last]) for level, last in parts]
-
-    def read(self, name: str, parts: list[tuple[int, str]], buckets: list[int] | None = None) -> DataFrame:
-        """The changes in ``parts``; from merged parts only those of the users in ``buckets``, when given."""
-        schema = _CHANGES[name]
-        split = [self._path(a, name, level) for level, a in parts if level and "user_id" in schema]
-        whole = [self._path(a, name, level) for level, a in parts if not (level and "user_id" in schema)]
-        out = self.spark.read.schema(schema).parquet(*whole) if whole else self.spark.createDataFrame([], schema)
-        for path in split:
-            merged = self.spark.read.schema(f"{schema}, bucket INT").parquet(path)
-            if buckets is not None:
-                merged = merged.where(F.col("bucket").isin(buckets))
-            out = out.unionByName(merged.drop("bucket"))
-        return out
-
-    def _merge(self, batch_id: int, attempt: str) -> None:
-        """Write the merged parts that end with this batch, each from those one level below."""
-        level, size = 1, self.fanout
-        while (batch_id + 1) % size == 0:
-            # The parts before this batch end with the other parts of the level below.
-            parts = self.parts_before(batch_id + 1 - size // self.fanout)[1 - self.fanout :] + [(level - 1, attempt)]
-            for name in _CHANGES:
-                if name in _FOR_MATRIX and not self.with_matrix:
-                    continue
-                merged = _summed(self.read(name, parts))
-                path = self._path(attempt, name, level)
-                if "user_id" in merged.columns:
-                    merged.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
-                else:
-                    merged.write.parquet(path)
-            level, size = level + 1, size * self.fanout
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Add one micro-batch of events to the state and publish the result.
-
-        A stream that starts over must also start with an empty folder: its
-        first batch is refused when the folder holds later ones.
-        """
-        if batch_id == 0 and not self._published().where("batch > 0").isEmpty():
-            raise ValueError(f"{self.folder} holds the state of another checkpoint; use a new folder")
-        attempt = f"batch-{batch_id}-{uuid.uuid4().hex[:12]}"
-        before, own = self.parts_before(batch_id), [(0, attempt)]
-
-        def add(name: str, changes: DataFrame) -> DataFrame:
-            _summed(changes).write.parquet(self._path(attempt, name))
-            return self.read(name, own)
-
-        events = batch.select(
-            "kind",
-            parse_int_or_null("user_text", "int").alias("user_id"),
-            parse_int_or_null("plan_text", "bigint").alias("plan_id"),
-            "ts",
-            F.col("category").alias("purchase_category"),
-            F.lit(1).alias("n"),
-        )
-        scoped = events.where("kind = 'favorite'").join(self.scope, "plan_id")
-        matchable = "user_id IS NOT NULL AND ts IS NOT NULL"
-        favorites = add("favorites", scoped.where(matchable).select("user_id", "plan_id", "ts", "n"))
-        bought = events.where("kind = 'purchase'").where(matchable).join(self.scope, "plan_id", "left_semi")
-        purchases = add("purchases", bought.select("user_id", "plan_id", "ts", "purchase_category", "n"))
-
-        users = scoped.select("user_id").union(purchases.select("user_id")).distinct()
-        touched = self.touched_buckets(users)
-        keys = ["user_id", "plan_id"]
-        old_favorites = self.read("favorites", before, touched).join(purchases.select(keys).distinct(), keys, "left_semi")
-        old_purchases = self.read("purchases", before, touched).join(favorites.select(keys).distinct(), keys, "left_semi")
-        add(
-            "conversion_counts",
-            conv.count_earlier_favorites(old_favorites.unionByName(favorites), purchases).unionByName(
-                conv.count_earlier_favorites(favorites, old_purchases)
-            ),
-        )
-        if self.with_matrix:
-            counts = scoped.select("user_id", F.col("category_id").alias("favorite_category_id"), "n")
-            add("favorite_total", add("favorite_counts", counts).select("n"))
-            now = self._user_rates(before + own, users, touched)
-            add("user_rates", now.unionByName(self._user_rates(before, users, touched).withColumn("n", -F.col("n"))))
-            self._matrix(before + own).write.parquet(self._path(attempt, "matrix"))
-        self._merge(batch_id, attempt)
-        row = self.spark.range(1).select(
-            F.lit(batch_id).cast("long").alias("batch"), F.lit(attempt).alias("attempt"), F.current_timestamp().alias("published_at")
-        )
-        row.write.mode("append").parquet(f"{self.folder}/published")
-
-    def _user_rates(self, parts: list[tuple[int, str]], users: DataFrame, buckets: list[int]) -> DataFrame:
-        """How many rates of ``users`` each cell has per conversion count, as of ``parts``."""
-        users = users.select(F.col("user_id").alias("_user"))
-        favorites = _summed(self.read("favorite_counts", parts, buckets)).drop("n")
-        favorites = favorites.join(users, F.col("user_id").eqNullSafe(F.col("_user")), "left_semi")
-        conversions = _summed(self.read("conversion_counts", parts, buckets)).withColumnRenamed("n", "conversions")
-        return (
-            favorites.join(conversions, "user_id", "left")
-            .groupBy("favorite_category_id", "purchase_category", "conversions")
-            .agg(F.count("*").alias("n"))
-        )
+    changes = scoped_events(favorites, purchases, plans).groupBy("user_id", "plan_id").transformWithState(Matching(), CHANGES, "append", "none")
+    writer = changes.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    # Only this state store takes such operators. A query keeps the settings it was started with.
+    conf = favorites.sparkSession.conf
+    before = conf.get(_STORE, None)
+    conf.set(_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.trigger(**(trigger or {"availableNow": True})).start(folder)
+    finally:
+        conf.set(_STORE, before) if before else conf.unset(_STORE)
 
-    def _matrix(self, parts: list[tuple[int, str]]) -> DataFrame:
-        total = self.read("favorite_total", parts).agg(F.sum("n").alias("total")).scalar()
-        rate = rate_thousandths("conversions", total)
-        return (
-            _summed(self.read("user_rates", parts))
-            .groupBy("favorite_category_id", category_or_zero(F.col("purchase_category")).alias("purchase_category_id"))
-            .agg((F.sum(F.col("n") * rate) / 1000.0).alias("total_rate"))
-        )
 
-    def latest(self, name: str) -> DataFrame:
-        """``conversion_counts``, ``favorite_counts`` or ``matrix`` as of the last published batch."""
-        schema = {**_CHANGES, "matrix": _MATRIX}[name]
-        last = self._published().orderBy(F.desc("batch"), F.desc("published_at")).first()
-        if last is None:
-            return self.spark.createDataFrame([], schema)
-        if name == "matrix":
-            return self.spark.read.schema(schema).parquet(self._path(last.attempt, name))
-        return _summed(self.read(name, self.parts_before(last.batch + 1)))
+def _read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The table in ``folder``; empty before the first batch was written."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def start_conversion_stream(
-    favorites: DataFrame,
-    purchases: DataFrame,
-    plans: DataFrame,
-    folder: str,
-    checkpoint: str,
-    with_matrix: bool = False,
-    trigger: dict | None = None,
-    buckets: int = 256,
-    fanout: int = 8,
-) -> tuple[StreamingQuery, ConversionState]:
-    """Start keeping conversion counts (and optionally the matrix) current.
+def conversion_counts(changes: DataFrame) -> DataFrame:
+    """Conversions per user and raw purchase category, from the changes so far."""
+    added = changes.where("conversions > 0").groupBy("user_id", "purchase_category")
+    return added.agg(F.sum("conversions").cast("long").alias("n"))
 
-    ``favorites`` and ``purchases`` are streaming DataFrames of the event
-    tables' shapes; ``plans`` is the static catalog. Returns the running query
-    and the state, whose ``latest`` gives the result as of the last batch.
-    ``buckets`` splits merged history by user: more of them let a batch of few
-    users read less. ``fanout`` is the number of parts merged into one. Keep
-    both, and ``with_matrix``, as they are for the life of a checkpoint.
+
+def conversion_matrix(changes: DataFrame) -> DataFrame:
+    """The conversion matrix, from the changes so far."""
+    liked = changes.where("favorites > 0")
+    counts = liked.groupBy("user_id", "favorite_category_id").agg(F.sum("favorites").alias("n"))
+    total = liked.agg(F.sum("favorites").alias("total")).scalar()
+    rates = conv.user_rates(counts, conversion_counts(changes), total)
+    return conv.rate_matrix(rates).select("favorite_category_id", "purchase_category_id", "total_rate")
+
+
+def current_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts as of the last batch of the conversion stream that writes to ``folder``."""
+    return conversion_counts(_read(spark, folder, CHANGES))
+
+
+def start_matrix_stream(spark: SparkSession, changes: str, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start publishing the whole matrix to ``folder`` after each batch of ``changes``.
+
+    A batch that runs again after a failure is published again with the same number.
     """
-    state = ConversionState(favorites.sparkSession, folder, plans, with_matrix=with_matrix, buckets=buckets, fanout=fanout)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            state.update(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def publish(batch: DataFrame, number: int) -> None:
+        matrix = conversion_matrix(_read(spark, changes, CHANGES))
+        matrix.select(F.lit(number).cast("long").alias("batch"), "*").coalesce(1).write.mode("append").parquet(folder)
 
-    writer = event_stream(favorites, purchases).writeStream.foreachBatch(update).option(
-        "checkpointLocation", checkpoint
-    )
-    query = writer.trigger(**(trigger or {"availableNow": True})).start()
-    return query, state
+    writer = spark.readStream.schema(CHANGES).parquet(changes).writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def current_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The matrix published last."""
+    published = _read(spark, folder, _MATRIX)
+    last = published.agg(F.max("batch").alias("last")).scalar()
+    return published.where(F.col("batch") == last).drop("batch").dropDuplicates(["favorite_category_id", "purchase_category_id"])

@@ -1,14 +1,15 @@
 """Incremental loads and conversion streams, including stops and restarts."""
 
 import uuid
+from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from affinity.plans import conversion as plan
-from affinity.streaming.conversion_stream import ConversionState, covering_parts, event_stream, start_conversion_stream
+from affinity.streaming import conversion_stream as stream
 from affinity.streaming.incremental_load import append_new_rows, start_incremental_load
 
+from .fixtures import shop_frames
 from .support import data_dir
 
 
@@ -56,116 +57,43 @@ def test_rerunning_a_batch_adds_nothing(spark):
     assert spark.table(table).count() == batch.select("fav_id").distinct().count()
 
 
-def _run_stream(spark, tmp_path, with_matrix):
+def _same(a, b):
+    return Counter(a.collect()) == Counter(b.collect())
+
+
+def test_conversion_streams_equal_batch_after_a_restart(spark, tmp_path):
     plans, favorites, purchases = (_table(spark, t) for t in ("plans", "favorites", "purchases"))
-    fav_drops, pur_drops = str(tmp_path / "f"), str(tmp_path / "p")
-    state_dir, checkpoint = str(tmp_path / "state"), str(tmp_path / "ck")
+    fav_drops, pur_drops, changes, matrix = (str(tmp_path / n) for n in ("f", "p", "changes", "matrix"))
 
     def run():
         f = spark.readStream.schema(favorites.schema).option("maxFilesPerTrigger", 1).parquet(fav_drops)
         p = spark.readStream.schema(purchases.schema).option("maxFilesPerTrigger", 1).parquet(pur_drops)
-        query, state = start_conversion_stream(f, p, plans, state_dir, checkpoint, with_matrix=with_matrix)
-        query.awaitTermination()
-        return state
-
-    # Purchases of the first half of the year arrive before any favorite.
-    _drops(purchases.where(F.col("dt") < "2025-07-01"), pur_drops, 2)
-    _drops(favorites.where(F.col("dt") >= "2025-07-01"), fav_drops, 1)
-    spark.createDataFrame([], favorites.schema).write.mode("append").parquet(fav_drops)
+        stream.start_conversion_stream(f, p, plans, changes, str(tmp_path / "ck")).awaitTermination()
+        stream.start_matrix_stream(spark, changes, matrix, str(tmp_path / "ck2")).awaitTermination()
+
+    assert stream.current_counts(spark, changes).count() == stream.current_matrix(spark, matrix).count() == 0
+    # Purchases of the first half of the year arrive before most favorites.
+    early, late = F.col("dt") < "2025-07-01", F.col("dt") >= "2025-07-01"
+    _drops(purchases.where(early), pur_drops, 2)
+    _drops(favorites.where(late), fav_drops, 1)
     run()
-    _drops(favorites.where(F.col("dt") < "2025-07-01"), fav_drops, 2)
-    _drops(purchases.where(F.col("dt") >= "2025-07-01"), pur_drops, 2)
-    state = run()
-    return state, plan.conversion_frames(plans, favorites, purchases)
-
-
-def _same(a, b):
-    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_conversion_counts_stream_equals_batch(spark, tmp_path):
-    state, frames = _run_stream(spark, tmp_path, with_matrix=False)
-    assert _same(state.latest("conversion_counts"), frames.conversion_counts)
-
-
-def test_conversion_matrix_stream_equals_batch(spark, tmp_path):
-    state, frames = _run_stream(spark, tmp_path, with_matrix=True)
-    batch = frames.matrix.select("favorite_category_id", "purchase_category_id", "total_rate")
-    assert _same(state.latest("matrix"), batch)
-
-
-def test_state_update_is_idempotent(spark, tmp_path):
-    plans, favorites, purchases = (_table(spark, t) for t in ("plans", "favorites", "purchases"))
-    state = ConversionState(spark, str(tmp_path / "s"), plans, with_matrix=True)
-    events = event_stream(favorites, purchases)
-    state.update(events.where(F.col("ts") < "2025-06-01"), 0)
-    state.update(events.where(F.col("ts") >= "2025-06-01"), 1)
-    once = state.latest("matrix").collect()
-    state.update(events.where(F.col("ts") >= "2025-06-01"), 1)
-    assert sorted(once) == sorted(state.latest("matrix").collect())
-
-
-def _updates(spark, folder, batches, **options):
-    """A state after the events of every table, dealt to ``batches`` by their time."""
-    plans, favorites, purchases = (_table(spark, t) for t in ("plans", "favorites", "purchases"))
-    state = ConversionState(spark, str(folder), plans, **options)
-    events = event_stream(favorites, purchases)
-    for batch in range(batches):
-        state.update(events.where(F.pmod(F.coalesce(F.dayofyear("ts"), F.lit(0)), F.lit(batches)) == batch), batch)
-    return state, plan.conversion_frames(plans, favorites, purchases)
-
-
-def test_parts_cover_every_batch_once():
-    for fanout in (2, 3, 8):
-        for batches in range(70):
-            parts = covering_parts(batches, fanout)
-            held = [b for level, last in parts for b in range(last + 1 - fanout**level, last + 1)]
-            assert held == list(range(batches))
-            assert len(parts) <= (fanout - 1) * 7
-
-
-def test_merged_history_gives_the_same_result(spark, tmp_path):
-    state, frames = _updates(spark, tmp_path / "s", 4, with_matrix=True, fanout=2, buckets=4)
-    assert [level for level, _ in state.parts_before(4)] == [2]
-    assert _same(state.latest("conversion_counts"), frames.conversion_counts)
-    assert _same(state.latest("matrix"), frames.matrix.select("favorite_category_id", "purchase_category_id", "total_rate"))
-
-
-def test_merged_history_is_read_only_for_touched_users(spark, tmp_path):
-    state, _ = _updates(spark, tmp_path / "s", 2, fanout=2, buckets=16)
-    buckets = state.touched_buckets(spark.createDataFrame([(10000001,)], "user_id int"))
-    assert len(buckets) == 1
-    history = state.read("favorites", state.parts_before(2), buckets)
-    explained = history._jdf.queryExecution().executedPlan().toString()
-    assert "bucket" in explained.split("PartitionFilters")[1].split("]")[0]
-    assert state.touched_buckets(history) == buckets
-
-
-def test_a_small_batch_writes_little(spark, tmp_path):
-    plans = _table(spark, "plans")
-    state, _ = _updates(spark, tmp_path / "s", 1, with_matrix=True)
-    favorite = _table(spark, "favorites").join(plan.conv.scope_products(plans).select("plan_id"), "plan_id", "left_semi")
-    one = favorite.where("user_id IS NOT NULL AND ts IS NOT NULL").orderBy("fav_id").limit(1)
-    state.update(event_stream(one, _table(spark, "purchases").limit(0)), 1)
-    attempt = state.parts_before(2)[1:]
-    assert state.read("favorites", attempt).count() == 1
-    assert state.read("favorite_counts", attempt).count() == 1
-    user = one.first().user_id
-    assert {r.user_id for r in state.read("conversion_counts", attempt).collect()} <= {user}
-
-
-def test_lost_state_is_noticed(spark, tmp_path):
-    plans, favorites, purchases = (_table(spark, n) for n in ("plans", "favorites", "purchases"))
-    state = ConversionState(spark, str(tmp_path / "empty"), plans)
-    with pytest.raises(ValueError, match="lacks batch"):
-        state.update(event_stream(favorites, purchases), 3)
-
-
-def test_state_of_another_checkpoint_is_refused(spark, tmp_path):
-    plans, favorites, purchases = (_table(spark, n) for n in ("plans", "favorites", "purchases"))
-    state = ConversionState(spark, str(tmp_path / "state"), plans)
-    events = event_stream(favorites, purchases)
-    for batch in (0, 1):
-        state.update(events, batch)
-    with pytest.raises(ValueError, match="another checkpoint"):
-        state.update(events, 0)
+    half = plan.conversion_frames(plans, favorites.where(late), purchases.where(early))
+    assert _same(stream.current_counts(spark, changes), half.conversion_counts)
+    _drops(favorites.where(early), fav_drops, 2)
+    _drops(purchases.where(late), pur_drops, 2)
+    run()
+    whole = plan.conversion_frames(plans, favorites, purchases)
+    assert _same(stream.current_counts(spark, changes), whole.conversion_counts)
+    assert _same(stream.current_matrix(spark, matrix), whole.matrix.select("favorite_category_id", "purchase_category_id", "total_rate"))
+
+
+def test_stream_counts_ties_repeats_and_missing_values(spark, tmp_path):
+    plans, favorites, purchases = shop_frames(spark)
+    favorites.write.parquet(f"{tmp_path}/f")
+    purchases.write.parquet(f"{tmp_path}/p")
+    f, p = (spark.readStream.schema(t.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/{n}") for t, n in ((favorites, "f"), (purchases, "p")))
+    stream.start_conversion_stream(f, p, plans, f"{tmp_path}/changes", f"{tmp_path}/ck").awaitTermination()
+    frames = plan.conversion_frames(plans, favorites, purchases)
+    assert _same(stream.current_counts(spark, f"{tmp_path}/changes"), frames.conversion_counts)
+    changes = spark.read.parquet(f"{tmp_path}/changes")
+    assert _same(stream.conversion_matrix(changes), frames.matrix.select("favorite_category_id", "purchase_category_id", "total_rate"))
