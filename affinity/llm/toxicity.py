@@ -5,11 +5,14 @@ the probabilities of the categories before it. When a model is trained, those
 probabilities come from models that did not see the text (out-of-fold
 predictions): a model's confidence in its own training texts would mislead
 the next one.
+
+Labels say only whether a text is toxic. The finer categories are the kinds of
+toxic text that the labelled ones show: groups of telling terms that tend to
+occur together.
 """
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,10 +30,6 @@ _BREAKS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 _STEMS = (4, 5, 6, 7)
 
-#: Terms that mark a text known to be toxic as one of the finer categories.
-INSULTS = ("idiot", "moron", "clown", "loser", "stupid")
-CONTEMPT = ("trash", "scum", "worthless", "pathetic", "disgusting")
-
 
 def terms(data: bytes) -> np.ndarray:
     """Sorted buckets of the text's distinct words and of the longer words' stems, ASCII letters lower-cased.
@@ -51,6 +50,7 @@ class _Texts:
 
     index: np.ndarray
     lengths: np.ndarray
+    width: int = BUCKETS
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         sums = np.concatenate(([0.0], np.cumsum(weights[self.index], dtype=float)))
@@ -58,10 +58,59 @@ class _Texts:
         return sums[ends] - sums[ends - self.lengths]
 
     def sum_of(self, rows: np.ndarray) -> np.ndarray:
-        return np.bincount(self.index, np.repeat(rows, self.lengths), BUCKETS)
+        return np.bincount(self.index, np.repeat(rows, self.lengths), self.width)
 
     def pick(self, chosen: np.ndarray) -> _Texts:
-        return _Texts(self.index[np.repeat(chosen, self.lengths)], self.lengths[chosen])
+        return _Texts(self.index[np.repeat(chosen, self.lengths)], self.lengths[chosen], self.width)
+
+    def only(self, chosen: np.ndarray) -> _Texts:
+        """The same texts with the ``chosen`` terms alone, numbered in that order."""
+        place = np.full(self.width, -1)
+        place[chosen] = np.arange(len(chosen))
+        index = place[self.index]
+        ends = np.cumsum(self.lengths)
+        kept = np.concatenate(([0], np.cumsum(index >= 0)))
+        return _Texts(index[index >= 0], kept[ends] - kept[ends - self.lengths], len(chosen))
+
+
+def _stack(found: list[np.ndarray]) -> _Texts:
+    return _Texts(np.concatenate([*found, np.zeros(0, np.int32)]).astype(np.int32), np.array([len(f) for f in found], int))
+
+
+def term_odds(x: _Texts, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log of how much likelier each term is in texts marked 1 than in the others, and its standard error."""
+    yes, no = x.sum_of(y) + 0.3, x.sum_of(1 - y) + 0.3
+    return np.log(yes / (y.sum() + 0.6)) - np.log(no / ((1 - y).sum() + 0.6)), np.sqrt(1 / yes + 1 / no)
+
+
+def toxic_kinds(x: _Texts, toxic: np.ndarray, kinds: int = 4, rounds: int = 20) -> np.ndarray:
+    """Which of the toxic texts belong to which kind: a column of 0 or 1 per kind.
+
+    The telling terms are those at least half as telling as the best one. Each is
+    described by the toxic texts it occurs in, and terms with similar texts are
+    put together (k-means by cosine). A toxic text is of every kind whose terms it
+    holds, so it may be of several kinds or of none.
+    """
+    marks = np.zeros((len(toxic), kinds))
+    odds, error = term_odds(x, toxic)
+    weight = np.where(x.sum_of(toxic) >= 3, odds / error, 0)
+    telling = np.flatnonzero((weight > 0) & (weight >= weight.max() / 2))
+    bad = x.pick(toxic > 0).only(telling)
+    holds = np.zeros((len(telling), len(bad.lengths)), np.float32)
+    holds[bad.index, np.repeat(np.arange(len(bad.lengths)), bad.lengths)] = 1
+    if len(telling) < kinds:
+        return marks
+    unit = holds / np.linalg.norm(holds, axis=1, keepdims=True)
+    chosen = [int(weight[telling].argmax())]
+    while len(chosen) < kinds:
+        chosen.append(int((unit @ unit[chosen].T).max(axis=1).argmin()))
+    centres = unit[chosen]
+    for _ in range(rounds):
+        kind = (unit @ centres.T).argmax(axis=1)
+        sums = np.stack([unit[kind == k].sum(axis=0) for k in range(kinds)])
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    marks[toxic > 0] = np.stack([holds[kind == k].any(axis=0) for k in range(kinds)], axis=1)
+    return marks
 
 
 @dataclass
@@ -81,25 +130,28 @@ def fit_linear(x: _Texts, earlier: np.ndarray, y: np.ndarray, rounds: int = 60,
     """Logistic regression whose terms are scaled by how much likelier they are in one class than in the other.
 
     The scale keeps the few telling terms of a long text from drowning in the
-    many that say nothing; terms in fewer than three texts are left out. Full-batch
-    gradient steps, each weight's divided by the size of its past gradients.
+    many that say nothing. Terms in fewer than three texts, and those whose
+    difference is within its standard error, are left out. Full-batch gradient
+    steps, each weight's divided by the size of its past gradients.
     """
     n = max(1, len(y))
-    yes, no = x.sum_of(y), x.sum_of(1 - y)
-    tilt = np.log((yes + 0.3) / (y.sum() + 0.6)) - np.log((no + 0.3) / ((1 - y).sum() + 0.6))
-    tilt[yes + no < 3] = 0
-    w = np.zeros(BUCKETS + earlier.shape[1] + 1)
+    odds, error = term_odds(x, y)
+    chosen = np.flatnonzero((x.sum_of(np.ones(len(y))) >= 3) & (np.abs(odds) > error))
+    x, tilt, width = x.only(chosen), odds[chosen], len(chosen)
+    w = np.zeros(width + earlier.shape[1] + 1)
     mean = min(max(float(y.mean()) if len(y) else 0.0, 1e-3), 1 - 1e-3)
     w[-1] = np.log(mean / (1 - mean))
     slow, scale = np.zeros_like(w), np.zeros_like(w)
     for k in range(1, rounds + 1 if len(y) else 1):
-        off = LinearModel(w[:BUCKETS] * tilt, w[BUCKETS:-1], w[-1]).probability(x, earlier) - y
+        off = LinearModel(w[:width] * tilt, w[width:-1], w[-1]).probability(x, earlier) - y
         step = np.concatenate((x.sum_of(off) * tilt, earlier.T @ off, [off.sum()])) / n
         step[:-1] += penalty * w[:-1]
         slow = 0.9 * slow + 0.1 * step
         scale = 0.98 * scale + 0.02 * step**2
         w -= 0.1 * slow / (1 - 0.9**k) / (np.sqrt(scale / (1 - 0.98**k)) + 1e-4)
-    return LinearModel((w[:BUCKETS] * tilt).astype(np.float32), w[BUCKETS:-1], float(w[-1]))
+    weights = np.zeros(BUCKETS, np.float32)
+    weights[chosen] = w[:width] * tilt
+    return LinearModel(weights, w[width:-1], float(w[-1]))
 
 
 @dataclass
@@ -133,25 +185,19 @@ def fit_chain(x: _Texts, y: np.ndarray, categories: tuple[str, ...], folds: int
     return ToxicityChain(categories, models)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = 8000) -> ToxicityChain:
-    """Learn the categories insult, contempt and toxic, in this order, from at most ``sample`` labelled texts.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = 8000, kinds: int = 4) -> ToxicityChain:
+    """Learn the categories kind_1, kind_2, ... and toxic, in this order, from at most ``sample`` labelled texts.
 
-    ``labels`` says only whether a text is toxic. A toxic text also counts as
-    insult or contempt if it has one of that category's terms. Without labels
-    no text is found toxic.
+    ``labels`` says only whether a text is toxic; the kinds come from the toxic
+    texts themselves (``toxic_kinds``). Without labels no text is found toxic.
     """
     tokens = pandas_udf(lambda texts: pd.Series([terms(t).tobytes() for t in texts]), "binary")
-    has = lambda words: F.col("text").rlike(r"(?i)\b(" + "|".join(map(re.escape, words)) + r")\b")
-    rows = (
-        labelled_sample(docs, labels, label, sample)
-        .select("_key", tokens(F.col("text").cast("binary")).alias("terms"), has(INSULTS).alias("insult"), has(CONTEMPT).alias("contempt"), "label")
-        .collect()
-    )
+    rows = labelled_sample(docs, labels, label, sample).select("_key", tokens(F.col("text").cast("binary")).alias("terms"), "label").collect()
     rows.sort(key=lambda r: (zlib.crc32(str(r["_key"]).encode()), r["_key"], r.label, bytes(r.terms)))
-    found = [np.frombuffer(r.terms, np.int32) for r in rows]
-    x = _Texts(np.concatenate([*found, np.zeros(0, np.int32)]).astype(np.int32), np.array([len(f) for f in found], int))
-    y = np.array([[r.label and r.insult, r.label and r.contempt, r.label] for r in rows], float).reshape(-1, 3)
-    return fit_chain(x, y, ("insult", "contempt", "toxic"))
+    x = _stack([np.frombuffer(r.terms, np.int32) for r in rows])
+    toxic = np.array([r.label for r in rows], float)
+    names = tuple(f"kind_{k + 1}" for k in range(kinds))
+    return fit_chain(x, np.column_stack((toxic_kinds(x, toxic, kinds), toxic)), (*names, "toxic"))
 
 
 def toxicity(text: Column | str, chain: ToxicityChain, spark) -> Column:
@@ -162,8 +208,6 @@ def toxicity(text: Column | str, chain: ToxicityChain, spark) -> Column:
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         for batch in texts:
-            found = [terms(t) for t in batch]
-            x = _Texts(np.concatenate([*found, np.zeros(0, np.int32)]).astype(np.int32), np.array([len(f) for f in found], int))
-            yield pd.DataFrame(model.probabilities(x), columns=list(model.categories))
+            yield pd.DataFrame(model.probabilities(_stack([terms(t) for t in batch])), columns=list(model.categories))
 
     return score(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary"))
