@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from .functions.rates import rounded_rate as rounded_rate_fn
 from .functions.text import category_or_zero
+from .operators import bundles
 from .operators import conversion as conv
 from .operators import demand
 from .operators import interactions as inter
@@ -494,6 +495,11 @@ def sql_functions(spark: SparkSession, data_dir: str, prefix: str = "conv_") ->
     return sql_plan.user_rates_sql(spark, prefix)
 
 
+def plan_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of plans that many users bought together, for bundles and cross-selling offers."""
+    return bundles.plan_bundles(*_tables(spark, data_dir, "purchases"))
+
+
 # ---------------------------------------------------------------- warehouse loads
 
 
