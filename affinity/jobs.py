@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from .operators import interactions as inter
 from .operators import lines as text_ops
 from .operators import predict as pred_ops
 from .operators import recommend as rec_ops
-from .operators import shopping
+from .operators import propensity, shopping
 from .plans import conversion as conversion_plan
 from .plans import prediction as pred_plan
 from .plans import recommendation as rec_plan
@@ -500,6 +500,11 @@ def plan_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return bundles.plan_bundles(*_tables(spark, data_dir, "purchases"))
 
 
+def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 10, 1)) -> DataFrame:
+    """How likely each favorited plan that is not bought by ``cutoff`` is to be bought in the 30 days after it."""
+    return propensity.purchase_propensity(*_tables(spark, data_dir, "plans", "favorites", "purchases"), cutoff)
+
+
 # ---------------------------------------------------------------- warehouse loads
 
 
