@@ -4,6 +4,7 @@ import math
 from datetime import datetime
 
 import pytest
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from affinity import jobs
@@ -31,6 +32,12 @@ def model_input(spark):
     return pred_plan.prepare(conversion_frames(plans, favorites, purchases).user_rates)
 
 
+@pytest.fixture(scope="module")
+def scores(model_input):
+    """Test rows scored by a forest, fitted once for all tests that only read them."""
+    return pred_plan.chained_scores(model_input).cache()
+
+
 def test_split_bucket_and_laws(spark, model_input):
     one = spark.createDataFrame([(1, 2, 3)], "user_id int, favorite_category_id int, purchase_category_id int")
     digest = F.md5(F.concat_ws("|", F.lit("42"), F.lit("1"), F.lit("2"), F.lit("3")))
@@ -65,13 +72,12 @@ def test_indexer_maps_zero_first_then_ascending(spark):
     assert got == {1: [1.0, 1.0, 0.0], 2: [2.0, 0.0, 2.0], 3: [3.0, 0.0, 0.0], 4: [4.0, 2.0, 1.0]}
 
 
-def test_forest_laws(spark, model_input):
+def test_forest_laws(spark, model_input, scores):
     train = model_input.train
     low, high = train.agg(F.min("rate"), F.max("rate")).first()
-    first = pred_plan.chained_scores(model_input, seed=7)
-    preds = first.collect()
+    preds = scores.collect()
     assert preds and all(low - 1e-12 <= r.prediction <= high + 1e-12 for r in preds)
-    again = pred_plan.chained_scores(model_input, seed=7).collect()
+    again = pred_plan.chained_scores(model_input).collect()
     assert [r.prediction for r in sorted(preds)] == [r.prediction for r in sorted(again)]
     by_features = {}
     for r in preds:
@@ -79,14 +85,20 @@ def test_forest_laws(spark, model_input):
         assert by_features.setdefault(key, r.prediction) == r.prediction
 
 
-def test_forest_beats_the_mean(spark, model_input):
+def test_forest_beats_the_mean(spark, model_input, scores):
     mean = model_input.train.agg(F.avg("rate")).first()[0]
-    scored = pred_plan.chained_scores(model_input)
-    forest = P.rmse(scored).first().rmse
-    constant = P.rmse(scored.withColumn("prediction", F.lit(mean))).first().rmse
+    forest = P.rmse(scores).first().rmse
+    constant = P.rmse(scores.withColumn("prediction", F.lit(mean))).first().rmse
     assert forest < constant
 
 
+def test_run_report_equals_spark_evaluator(spark, model_input, scores):
+    report = jobs.prediction_run_report(spark, data_dir("sf0.01")).first()
+    expected = RegressionEvaluator(labelCol="rate", metricName="rmse").evaluate(scores)
+    assert math.isclose(report.rmse, expected, rel_tol=1e-9)
+    assert report.test_rows == model_input.test.count()
+
+
 def test_tree_has_few_distinct_predictions(spark, model_input):
     preds = pred_plan.model_predictions(model_input, "tree")
     assert preds.select("prediction").distinct().count() <= 32
@@ -252,8 +264,7 @@ def test_failed_publish_fails_the_prediction_job(spark, model_input):
         pred_plan.predict_conversion(rates, broken)
 
 
-def test_prediction_reports_cover_every_test_row(spark, model_input):
-    scores = pred_plan.chained_scores(model_input)
+def test_prediction_reports_cover_every_test_row(spark, model_input, scores):
     test_rows = model_input.test.count()
     report = pred_plan.prediction_vs_observed(scores)
     assert report.agg(F.sum("rows")).first()[0] == test_rows
