@@ -69,3 +69,10 @@ def test_bundles_equal_a_plain_search(spark, scale):
 def test_bundles_without_orders(spark):
     none = spark.createDataFrame([(1, " ", "5", "1", None)], "order_id long, user_id string, plan_id string, category_id string, ts timestamp_ntz")
     assert bundles.plan_bundles(none).count() == 0
+
+
+def test_bundles_with_a_very_long_basket(spark):
+    """Made up: user 0 bought 400 plans, 20 others bought plans 0 and 1, and each plan has 14 buyers of its own."""
+    rows = [(0, p) for p in range(400)] + [(u, p) for u in range(1, 21) for p in (0, 1)] + [(100 + 400 * i + p, p) for i in range(14) for p in range(400)]
+    orders = spark.createDataFrame([(i, str(u), str(p), "1", None) for i, (u, p) in enumerate(rows)], "order_id long, user_id string, plan_id string, category_id string, ts timestamp_ntz")
+    assert [(r.plans, r.users) for r in bundles.plan_bundles(orders).collect()] == [([0, 1], 21)]
