@@ -97,3 +97,5 @@ def test_stream_counts_ties_repeats_and_missing_values(spark, tmp_path):
     assert _same(stream.current_counts(spark, f"{tmp_path}/changes"), frames.conversion_counts)
     changes = spark.read.parquet(f"{tmp_path}/changes")
     assert _same(stream.conversion_matrix(changes), frames.matrix.select("favorite_category_id", "purchase_category_id", "total_rate"))
+    # A batch that is written again after a failure changes nothing.
+    assert _same(stream.conversion_counts(changes.union(changes)), frames.conversion_counts)
