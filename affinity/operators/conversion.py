@@ -227,7 +227,11 @@ def conversion_counts(purchases: DataFrame, scoped: DataFrame, keys: DataFrame |
     """
     p = _matchable_purchases(purchases, scoped, keys).select("user_id", "plan_id", "ts", "purchase_category")
     f = scoped.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id", "plan_id", "ts")
-    return count_earlier_favorites(f, p)
+    # Most favorites are never followed by a purchase. They leave here, unsorted:
+    # the hash table holds one row per user and plan bought, and favorites stream past it.
+    last = p.groupBy("user_id", "plan_id").agg(F.max("ts").alias("last_purchase")).hint("shuffle_hash")
+    followed = f.join(last, ["user_id", "plan_id"]).where(F.col("ts") < F.col("last_purchase")).drop("last_purchase")
+    return count_earlier_favorites(followed, p)
 
 
 def favorite_counts(scoped: DataFrame) -> DataFrame:

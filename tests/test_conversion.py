@@ -168,3 +168,13 @@ def test_counts_do_not_depend_on_the_session_time_zone(spark):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_plan_conversion(spark, scale):
     assert_same_rows(jobs.plan_conversion(spark, data_dir(scale)), S.PLAN_CONVERSION_SQL, data_dir(scale))
+
+
+def test_favorites_without_a_later_purchase_are_not_sorted(spark, monkeypatch):
+    plans, favorites, purchases = shop_frames(spark)
+    counted, count = [], conv.count_earlier_favorites
+    monkeypatch.setattr(conv, "count_earlier_favorites", lambda f, p: counted.append(f) or count(f, p))
+    scoped = conv.scope_favorites(favorites, plans)
+    conv.conversion_counts(purchases, scoped)
+    pairs = conv.purchases_after_favorite(purchases, scoped).collect()
+    assert {(r.user_id, r.plan_id, r.ts) for r in counted[0].collect()} == {(r.user_id, r.plan_id, r.favorite_ts) for r in pairs} != set()
