@@ -156,63 +156,50 @@ def count_earlier_favorites(favorite_events: DataFrame, purchase_events: DataFra
     must already be gone. The result is what counting the rows of the
     purchase-after-favorite pairing would give, without building the pairs.
 
-    Method: for a purchase at time t, the matches are the favorites of its
-    user and plan before t. Equal events become one row with a count, which
-    Spark does before the shuffle. Then split time into minute buckets.
-
-    1. Per (user, plan, minute), a running count over the bucket's events in
-       time order, purchases sorted before favorites of the same instant,
-       gives each purchase its same-minute matches. The bucket's purchases and
-       favorites are then counted.
-    2. Per (user, plan), a running sum over those minute rows in minute order,
-       purchase rows before favorite rows of the same minute, gives each
-       purchase row the favorites of all earlier minutes.
-
-    Event-level work is keyed by (user, plan, minute), so a very popular user
-    and plan is spread over many tasks; the second step sees one row per
+    Method: time is split into minutes, and a purchase's matches into those of
+    earlier minutes and those of its own.
+
+    1. Events are counted per (user, plan, minute), before the shuffle where
+       possible. A running sum over these rows in minute order, purchases
+       before favorites, gives each purchase the favorites of earlier minutes.
+    2. Few minutes hold both a favorite and a purchase of the same user and
+       plan. Only their events are sorted by time, for a running count within
+       the minute; purchases come before favorites of the same instant.
+
+    Single events are keyed by (user, plan, minute), so a very popular user
+    and plan is spread over many tasks; the running sum sees one row per
     (user, plan, minute, category), bounded by the minutes of history.
     """
+    minute = ["user_id", "plan_id", "minute"]
 
     def side(events: DataFrame, category: Column, kind: int) -> DataFrame:
         n = F.col("n") if "n" in events.columns else F.lit(1)
+        # A minute that cannot be NULL gets no filter of its own in the joins, so the uses below share one shuffle.
+        at = F.coalesce(_minute(F.col("ts")), F.lit(0).cast("long"))
         return events.select(
-            "user_id", "plan_id", "ts", category.alias("purchase_category"), F.lit(kind).alias("kind"), n.cast("long").alias("n")
+            "user_id", "plan_id", at.alias("minute"), "ts",
+            category.alias("purchase_category"), F.lit(kind).alias("kind"), n.cast("long").alias("n"),
         )
 
-    both = side(favorite_events, F.lit(None).cast("string"), 1).unionByName(
-        side(purchase_events, F.col("purchase_category"), 0)
-    )
-    events = (
-        both.groupBy("user_id", "plan_id", "ts", "purchase_category", "kind")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("minute", _minute(F.col("ts")))
-    )
-    favorites = F.when(F.col("kind") == 1, F.col("n")).otherwise(0)
+    def pairs(events: DataFrame, partition: list[str], time: str) -> DataFrame:
+        """Each purchase row's number of favorites before it in its partition, times its own number."""
+        before = Window.partitionBy(*partition).orderBy(time, "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        earlier = F.sum(F.when(F.col("kind") == 1, F.col("n")).otherwise(0)).over(before)
+        counted = events.withColumn("earlier", earlier).where("kind = 0 AND earlier > 0")
+        return counted.select("user_id", "purchase_category", (F.col("n") * F.col("earlier")).alias("pairs"))
 
-    in_minute = Window.partitionBy("user_id", "plan_id", "minute").orderBy("ts", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    by_minute = (
-        events.withColumn("favs_before", F.sum(favorites).over(in_minute))
-        .groupBy("user_id", "plan_id", "minute", "kind", "purchase_category")
-        .agg(
-            F.sum("n").alias("events"),
-            F.sum(F.when(F.col("kind") == 0, F.col("n") * F.col("favs_before")).otherwise(0)).alias("same_minute_pairs"),
-        )
-    )
-    earlier = Window.partitionBy("user_id", "plan_id").orderBy("minute", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    with_prefix = by_minute.withColumn(
-        "favorites_before_minute", F.sum(F.when(F.col("kind") == 1, F.col("events")).otherwise(0)).over(earlier)
-    )
-    pairs = with_prefix.where(F.col("kind") == 0).select(
-        "user_id",
-        "purchase_category",
-        (F.col("events") * F.col("favorites_before_minute") + F.col("same_minute_pairs")).alias("pairs"),
-    )
+    favorites = side(favorite_events, F.lit(None).cast("string"), 1)
+    purchases = side(purchase_events, F.col("purchase_category"), 0)
+    by_minute = favorites.unionByName(purchases).groupBy(*minute, "purchase_category", "kind").agg(F.sum("n").alias("n"))
+
+    def sharing(events: DataFrame, others: DataFrame) -> DataFrame:
+        return events.join(others.select(*minute).hint("shuffle_hash"), minute, "left_semi")
+
+    shared = sharing(favorites, purchases).unionByName(sharing(purchases, favorites))
+    instants = shared.groupBy(*minute, "ts", "purchase_category", "kind").agg(F.sum("n").alias("n"))
     return (
-        pairs.where(F.col("pairs") > 0)
+        pairs(by_minute, ["user_id", "plan_id"], "minute")
+        .unionByName(pairs(instants, minute, "ts"))
         .groupBy("user_id", "purchase_category")
         .agg(F.sum("pairs").cast("long").alias("n"))
     )

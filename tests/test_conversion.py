@@ -2,6 +2,7 @@
 
 import bisect
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -178,3 +179,11 @@ def test_favorites_without_a_later_purchase_are_not_sorted(spark, monkeypatch):
     conv.conversion_counts(purchases, scoped)
     pairs = conv.purchases_after_favorite(purchases, scoped).collect()
     assert {(r.user_id, r.plan_id, r.ts) for r in counted[0].collect()} == {(r.user_id, r.plan_id, r.favorite_ts) for r in pairs} != set()
+
+
+def test_only_minutes_with_both_kinds_of_events_are_sorted_by_time(spark):
+    plans, favorites, purchases = shop_frames(spark)
+    counts = conv.conversion_counts(purchases, conv.scope_favorites(favorites, plans))
+    steps = counts._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    by_time = next(i for i, step in enumerate(steps) if "Window" in step and re.search(r"\bts#\d+ ASC", step))
+    assert any("Join LeftSemi" in step and "minute#" in step for step in steps[by_time:])
