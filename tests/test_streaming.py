@@ -99,3 +99,13 @@ def test_stream_counts_ties_repeats_and_missing_values(spark, tmp_path):
     assert _same(stream.conversion_matrix(changes), frames.matrix.select("favorite_category_id", "purchase_category_id", "total_rate"))
     # A batch that is written again after a failure changes nothing.
     assert _same(stream.conversion_counts(changes.union(changes)), frames.conversion_counts)
+
+
+def test_state_grows_with_users_not_with_their_plans(spark, tmp_path):
+    plans, favorites, purchases = (_table(spark, t) for t in ("plans", "favorites", "purchases"))
+    favorites.coalesce(1).write.parquet(f"{tmp_path}/f")
+    purchases.coalesce(1).write.parquet(f"{tmp_path}/p")
+    f, p = (spark.readStream.schema(t.schema).parquet(f"{tmp_path}/{n}") for t, n in ((favorites, "f"), (purchases, "p")))
+    stream.start_conversion_stream(f, p, plans, f"{tmp_path}/changes", f"{tmp_path}/ck").awaitTermination()
+    kept = spark.read.parquet(f"{tmp_path}/changes").where("user_id IS NOT NULL AND unmatchable IS NULL")
+    assert kept.count() == kept.select("user_id").distinct().count() > 0
