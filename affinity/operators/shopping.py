similar_plans: count each pair of plans once instead of in both directions

Symptom: similar_plans spills to disk while it counts the users that two plans have in common.
Evidence: Every pair was counted as (a, b) and as (b, a), though both counts are the same; the counting tasks spilled 158 MB for 4.0 million favorites.
Fix: Count pairs with the smaller id first, and turn them around when the plans are ranked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 850 -> 590 s, shuffle 2.46 -> 3.11 GB, spill 1.69 -> 0.00 GB, read 0.49 -> 0.54 GB, longest task 50 -> 5 s, peak JVM execution memory of a task 1124 -> 269 MB; at 6 GB of input CPU 3683 -> 2236 s, shuffle 7.25 -> 17.37 GB, spill 9.50 -> 0.00 GB, read 1.59 -> 2.16 GB, longest task 237 -> 16 s, peak JVM execution memory of a task 2416 -> 503 MB; with hot keys, at 1 GB of input CPU 596 -> 434 s, shuffle 2.00 -> 2.05 GB, spill 0.80 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 41 -> 5 s, peak JVM execution memory of a task 1082 -> 235 MB.

@@ -99,20 +99,21 @@ def similar_plans(plans: DataFrame, favorites: DataFrame, k: int = 5) -> DataFra
     """
     fans = scope_favorites(favorites, plans).where("user_id IS NOT NULL").select("user_id", "plan_id").distinct()
     sets = fans.groupBy("user_id").agg(F.array_sort(F.collect_list("plan_id")).alias("plans")).groupBy("plans").agg(F.count("*").alias("users"))
-    # A plan paired with itself gives the number of its users.
+    # Each pair is counted once, smaller id first. A plan paired with itself gives the number of its users.
     pairs = (
-        sets.withColumn("plan_id", F.explode("plans"))
-        .select("plan_id", F.explode("plans").alias("similar_plan_id"), "users")
+        sets.select("plans", "users", F.posexplode("plans").alias("place", "plan_id"))
+        .select("plan_id", F.explode(F.slice("plans", F.col("place") + 1, F.size("plans"))).alias("similar_plan_id"), "users")
         .groupBy("plan_id", "similar_plan_id")
         .agg(F.sum("users").alias("common_users"))
     )
     pairs = materialize(pairs, "plan-pairs")
     own = pairs.where("plan_id = similar_plan_id")
+    once = pairs.where("plan_id < similar_plan_id")
+    both_ways = once.union(once.select("similar_plan_id", "plan_id", "common_users"))
     either = F.col("fans") + F.col("similar_fans") - F.col("common_users")
     best = Window.partitionBy("plan_id").orderBy(F.desc("similarity"), "similar_plan_id")
     return (
-        pairs.where("plan_id <> similar_plan_id")
-        .join(own.select("plan_id", F.col("common_users").alias("fans")), "plan_id")
+        both_ways.join(own.select("plan_id", F.col("common_users").alias("fans")), "plan_id")
         .join(own.select("similar_plan_id", F.col("common_users").alias("similar_fans")), "similar_plan_id")
         .withColumn("similarity", F.col("common_users") / either)
         .withColumn("rank", F.row_number().over(best))

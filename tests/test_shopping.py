@@ -25,6 +25,31 @@ def test_jobs_equal_their_sql(spark, job, sql, scale):
     assert assert_same_rows(job(spark, data_dir(scale)), sql, data_dir(scale)) > 0
 
 
+def _liked_plans(spark):
+    """Plans and favorites made up for the test: one plan out of scope, favorites repeated or without user or plan."""
+    names = [(p, p, "a", 10, "意外保险") for p in (1, 2, 3)] + [(9, 9, "a", 11, "车险")]
+    plans = spark.createDataFrame(names, "plan_id long, product_id long, name string, category_id int, category_name string")
+    liked = [(1, 3), (1, 1), (1, 2), (2, 2), (2, 1), (2, 9), (3, 3), (3, 3), (None, 1), (3, None)]
+    rows = [(i, u, p, None) for i, (u, p) in enumerate(liked)]
+    return plans, spark.createDataFrame([*rows, rows[0]], "fav_id long, user_id int, plan_id long, ts timestamp_ntz")
+
+
+_ALIKE = {(1, 2, 2, 1.0, 1), (1, 3, 1, 1 / 3, 2), (2, 1, 2, 1.0, 1), (2, 3, 1, 1 / 3, 2), (3, 1, 1, 1 / 3, 1), (3, 2, 1, 1 / 3, 2)}
+
+
+def test_each_pair_of_plans_is_counted_in_one_direction(spark, monkeypatch):
+    kept, write = {}, shopping.materialize
+    monkeypatch.setattr(shopping, "materialize", lambda df, label: kept.setdefault(label, write(df, label)))
+    plans, favorites = _liked_plans(spark)
+    assert {tuple(r) for r in shopping.similar_plans(plans, favorites).collect()} == _ALIKE
+    assert {tuple(r) for r in kept["plan-pairs"].collect()} == {(1, 1, 2), (2, 2, 2), (3, 3, 2), (1, 2, 2), (1, 3, 1), (2, 3, 1)}
+
+
+def test_no_favorites_give_no_similar_plans(spark):
+    plans, favorites = _liked_plans(spark)
+    assert shopping.similar_plans(plans, favorites.limit(0)).isEmpty()
+
+
 def test_delay_since_the_latest_earlier_favorite(spark):
     at = datetime(2025, 3, 30, 1, 0)
     plans = spark.createDataFrame([(1, 1, "a", 10, "意外保险")], "plan_id long, product_id long, name string, category_id int, category_name string")
