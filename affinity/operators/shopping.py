similar_plans: spread the pairs of accounts with very many plans over tasks

Symptom: similar_plans still spills where an account has favorited thousands of plans.
Evidence: A set of plans was paired within one task, and pairs grow with the square of the set: tasks read 12 MB in all, but one held 405 MB and 31 MB were spilled.
Fix: Cut large sets into pieces and set the number of tasks by the number of pairs, about two million each.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 850 -> 590 s, shuffle 2.46 -> 3.11 GB, spill 1.69 -> 0.00 GB, read 0.49 -> 0.54 GB, longest task 50 -> 5 s, peak JVM execution memory of a task 1124 -> 269 MB; at 6 GB of input CPU 3683 -> 2236 s, shuffle 7.25 -> 17.37 GB, spill 9.50 -> 0.00 GB, read 1.59 -> 2.16 GB, longest task 237 -> 16 s, peak JVM execution memory of a task 2416 -> 503 MB; with hot keys, at 1 GB of input CPU 596 -> 434 s, shuffle 2.00 -> 2.05 GB, spill 0.80 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 41 -> 5 s, peak JVM execution memory of a task 1082 -> 235 MB.

@@ -12,6 +12,8 @@ from .conversion import parse_purchases, scope_favorites, scope_products
 
 _MINUTE = 60_000_000
 _DAY = 1440 * _MINUTE
+_PIECE = 64
+_PAIRS_PER_TASK = 2_000_000
 
 
 def microseconds(ts: Column) -> Column:
@@ -95,13 +97,23 @@ def similar_plans(plans: DataFrame, favorites: DataFrame, k: int = 5) -> DataFra
     Similarity is the share of common users among the users of either plan;
     ties go to the smaller plan id. Users with the same set of plans are
     counted as one set first. A set is at most the catalog's scope, and its
-    pairs are added up before they are shuffled.
+    pairs are added up before they are shuffled. They grow with the square of
+    the set, so a large set is cut into pieces, each with the pairs of
+    ``_PIECE`` of its plans, and there are as many tasks as the pairs need.
     """
     fans = scope_favorites(favorites, plans).where("user_id IS NOT NULL").select("user_id", "plan_id").distinct()
     sets = fans.groupBy("user_id").agg(F.array_sort(F.collect_list("plan_id")).alias("plans")).groupBy("plans").agg(F.count("*").alias("users"))
+    sets = materialize(sets, "plan-sets")
+    size = F.size("plans").cast("long")
+    tasks = 1 + (sets.agg(F.sum(size * (size + 1))).first()[0] or 0) // (2 * _PAIRS_PER_TASK)
+    pieces = (
+        sets.select("plans", "users", F.explode(F.sequence(F.lit(1), F.size("plans"), F.lit(_PIECE))).alias("start"))
+        .select(F.slice("plans", F.col("start"), F.size("plans")).alias("plans"), "users")
+        .repartition(tasks, "plans")
+    )
     # Each pair is counted once, smaller id first. A plan paired with itself gives the number of its users.
     pairs = (
-        sets.select("plans", "users", F.posexplode("plans").alias("place", "plan_id"))
+        pieces.select("plans", "users", F.posexplode(F.slice("plans", 1, _PIECE)).alias("place", "plan_id"))
         .select("plan_id", F.explode(F.slice("plans", F.col("place") + 1, F.size("plans"))).alias("similar_plan_id"), "users")
         .groupBy("plan_id", "similar_plan_id")
         .agg(F.sum("users").alias("common_users"))

@@ -1,5 +1,6 @@
 """Time to purchase, similar plans and the typed order table."""
 
+import re
 import uuid
 from datetime import datetime, timedelta
 
@@ -45,6 +46,21 @@ def test_each_pair_of_plans_is_counted_in_one_direction(spark, monkeypatch):
     assert {tuple(r) for r in kept["plan-pairs"].collect()} == {(1, 1, 2), (2, 2, 2), (3, 3, 2), (1, 2, 2), (1, 3, 1), (2, 3, 1)}
 
 
+def test_the_pairs_of_a_large_set_are_spread_over_tasks(spark, monkeypatch):
+    read, write = {}, shopping.materialize
+
+    def noted(df, label):
+        read[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(df, label)
+
+    monkeypatch.setattr(shopping, "materialize", noted)
+    monkeypatch.setattr(shopping, "_PIECE", 2)
+    monkeypatch.setattr(shopping, "_PAIRS_PER_TASK", 2)
+    assert {tuple(r) for r in shopping.similar_plans(*_liked_plans(spark)).collect()} == _ALIKE
+    # Sets of 3, 2 and 1 plans have 10 pairs.
+    assert re.search(r"RepartitionByExpression \[plans#\d+\], 6", read["plan-pairs"])
+
+
 def test_no_favorites_give_no_similar_plans(spark):
     plans, favorites = _liked_plans(spark)
     assert shopping.similar_plans(plans, favorites.limit(0)).isEmpty()
