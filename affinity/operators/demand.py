activity_bursts: find the busy stretches first, then look at their favorites only

Symptom: activity_bursts shuffled 791 MB for 70 MB of favorites.
Evidence: Every favorite was made distinct, added up per plan and joined back to its burst, in nine shuffles, though very few favorites belong to a burst that is long enough.
Fix: Count per account and half day first, keep the stretches that can be long enough, and join only those to the favorites. They are written first, so Spark knows their size and broadcasts them only below its limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 742 -> 396 s, shuffle 8.27 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.16 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 671 -> 436 MB; at 6 GB of input CPU 3630 -> 1498 s, shuffle 50.47 -> 10.61 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 6.97 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 671 -> 436 MB; with hot keys, at 1 GB of input CPU 692 -> 377 s, shuffle 7.24 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.12 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 671 -> 436 MB.

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .conversion import parse_purchases, scope_favorites, scope_keys
 from .shopping import microseconds
 
@@ -47,21 +48,25 @@ def activity_bursts(favorites: DataFrame, pause: timedelta = timedelta(hours=12)
     Each favorite counts once, however often it was loaded; those without user
     or time are left out. Favorites in one slot of length ``pause`` always share a
     burst, so they are added up before an account's slots are put in order:
-    even the busiest account has only a few slots a day.
+    even the busiest account has only a few slots a day. Only favorites in the
+    slots of long enough bursts are then looked at one by one.
     """
     width = int(pause / timedelta(microseconds=1))
-    at = microseconds(F.col("ts"))
-    events = favorites.where("user_id IS NOT NULL AND ts IS NOT NULL").select("fav_id", "user_id", "plan_id", "ts").distinct()
-    in_slot = events.groupBy("user_id", F.floor(at / width).alias("slot"), "plan_id").agg(
-        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count("*").alias("favorites")
-    )
-    slots = in_slot.groupBy("user_id", "slot").agg(F.min("started").alias("started"), F.max("ended").alias("ended"))
+    slot = F.floor(microseconds(F.col("ts")) / width)
+    events = favorites.where("user_id IS NOT NULL AND ts IS NOT NULL").select("fav_id", "user_id", "plan_id", "ts", slot.alias("slot"))
+    slots = events.groupBy("user_id", "slot").agg(F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count("*").alias("loaded"))
     in_order = Window.partitionBy("user_id").orderBy("slot")
     gap = microseconds(F.col("started")) - microseconds(F.lag("ended").over(in_order))
     starts = slots.withColumn("starts", (F.coalesce(gap, F.lit(width + 1)) > width).cast("int"))
-    numbered = starts.select("user_id", "slot", F.sum("starts").over(in_order).alias("burst"))
-    by_plan = in_slot.join(numbered, ["user_id", "slot"]).groupBy("user_id", "burst", "plan_id").agg(
-        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("favorites").alias("favorites")
+    numbered = starts.select("user_id", "slot", "loaded", F.sum("starts").over(in_order).alias("burst"))
+    # Favorites loaded twice count twice here, so this keeps every burst that is long enough, and a few others.
+    loaded = F.sum("loaded").over(Window.partitionBy("user_id", "burst"))
+    busy = numbered.withColumn("loaded", loaded).where(F.col("loaded") >= min_favorites).select("user_id", "slot", "burst")
+    # Once written, its size is known, and the join moves all favorites only if there are very many bursts.
+    busy = materialize(busy, "busy-slots")
+    in_burst = events.join(busy, ["user_id", "slot"]).select("fav_id", "user_id", "plan_id", "ts", "burst").distinct()
+    by_plan = in_burst.groupBy("user_id", "burst", "plan_id").agg(
+        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count("*").alias("favorites")
     )
     bursts = by_plan.groupBy("user_id", "burst").agg(
         F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("favorites").alias("favorites"), F.count("plan_id").alias("plans")

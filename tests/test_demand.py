@@ -40,6 +40,23 @@ def test_a_pause_of_exactly_the_limit_does_not_end_a_burst(spark):
     assert got == [(7, times[0], times[2], 4, 1), (7, times[3], times[3], 2, 1)]
 
 
+def test_only_slots_of_long_bursts_are_looked_at_closely(spark, monkeypatch):
+    kept, write = {}, demand.materialize
+    monkeypatch.setattr(demand, "materialize", lambda df, label: kept.setdefault(label, write(df, label)))
+    at, hour = datetime(2025, 1, 31, 5), timedelta(hours=1)
+    long = [(i, 7, i % 3 or None, at + 3 * i * hour, "") for i in range(5)]
+    twice = [(10 + i, 8, 1, at + i * hour, "") for i in range(3)] * 2
+    alone = [(20 + i, 9, 1, at + 48 * i * hour, "") for i in range(6)]
+    unknown = [(30 + i, None, 1, at, "") for i in range(5)] + [(40 + i, 6, 1, None, "") for i in range(5)]
+    rows = spark.createDataFrame([*long, *twice, *alone, *unknown], FAVORITES)
+    assert [tuple(r) for r in demand.activity_bursts(rows).collect()] == [(7, at, at + 12 * hour, 5, 2)]
+    assert {r.user_id for r in kept["busy-slots"].collect()} == {7, 8}
+
+
+def test_no_favorites_have_no_bursts(spark):
+    assert demand.activity_bursts(spark.createDataFrame([], FAVORITES)).isEmpty()
+
+
 @pytest.mark.parametrize("first, last", [(date(2025, 7, 1), date(2025, 9, 30)), (date(2025, 1, 1), date(2025, 12, 31)), (date(2025, 3, 3), date(2025, 3, 3))])
 def test_audiences_are_close_to_the_exact_count(spark, first, last):
     folder = data_dir("sf0.1")
